@@ -76,11 +76,13 @@ def server_errors_message(count: Column, threshold: float) -> Column:
     )
 
 
-def ordered_endpoint_list(p95: Column, endpoint: Column) -> Column:
+def ordered_endpoint_list(p95: Column, endpoint: Column, keep: Column | None = None) -> Column:
     """Aggregate: '{endpoint} ({p95}ms)' items, p95 descending then endpoint, joined by ', '.
 
-    Sorting an array of (-p95, endpoint, text) structs orders by the first
-    fields; endpoints compare by code point, as Spark compares strings bytewise.
+    Only rows where ``keep`` holds are listed. Sorting an array of
+    (-p95, endpoint, text) structs orders by the first fields; endpoints compare
+    by code point, as Spark compares strings bytewise.
     """
-    items = F.collect_list(F.struct((-p95).alias("k"), endpoint.alias("e"), endpoint_item(endpoint, p95).alias("t")))
+    item = F.struct((-p95).alias("k"), endpoint.alias("e"), endpoint_item(endpoint, p95).alias("t"))
+    items = F.collect_list(item if keep is None else F.when(keep, item))
     return F.array_join(F.transform(F.array_sort(items), lambda s: s["t"]), ", ")

@@ -15,7 +15,7 @@ from string import Template
 def sql_text(module_file: str, name: str, **params) -> str:
     """The SQL of ``name`` stored beside ``module_file``, with parameters filled."""
     path = Path(module_file).with_name(f"{name}.sql")
-    return Template(path.read_text()).substitute(**params)
+    return Template(path.read_text()).safe_substitute(**params)
 
 
 def sql_names(module_file: str) -> list[str]:
