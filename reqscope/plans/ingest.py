@@ -76,7 +76,7 @@ def load_log_files(spark: SparkSession, tables_dir: str, table_path: str | None
         f"{run}/rejected"
     )
     rows = log_files.valid_rows(checked).join(bounded_broadcast(accepted), "file_name")
-    write_day_partitioned(_numbered(rows).drop("file_name", "line_no"), target)
+    write_day_partitioned(_numbered(rows).drop("file_name", "line_no"), target, ["log_id"])
     table = spark.read.parquet(target)
     log.info("loaded %d rows into %s; %d files rejected", table.count(), target, rejected.count())
     return table.select(*REQUEST_COLUMNS)
@@ -101,5 +101,5 @@ def reload_log_table(spark: SparkSession, tables_dir: str, table_path: str | Non
         log.error("reload refused: %d invalid fields, listed in %s/violations", bad.count(), run)
         return spark.createDataFrame([], "loaded_rows bigint")
     data_lines = lines.where(F.col("line_no") > 1).count()
-    write_day_partitioned(_numbered(log_files.valid_rows(checked)).drop("file_name", "line_no"), target)
+    write_day_partitioned(_numbered(log_files.valid_rows(checked)).drop("file_name", "line_no"), target, ["log_id"])
     return spark.createDataFrame([(data_lines,)], "loaded_rows bigint")

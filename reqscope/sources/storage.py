@@ -47,17 +47,20 @@ def replace_with(spark: SparkSession, staging: str, target: str, run_id: str) ->
     return previous
 
 
-def write_day_partitioned(df: DataFrame, target: str, date_col: str = "log_date", options: dict | None = None) -> str | None:
+def write_day_partitioned(df: DataFrame, target: str, order: list[str], date_col: str = "log_date",
+                          options: dict | None = None) -> str | None:
     """Write ``df`` partitioned by ``date_col`` and swap it in for ``target``.
 
-    The rows are written in their current partitioning; callers range-sort by
-    time first, so each task writes one contiguous time slice into the one or
-    two day folders it spans, with files ordered by time.
+    The rows keep their partitioning (callers range-sort by time first, so each
+    task writes one contiguous time slice into the one or two day folders it
+    spans) and are sorted within each task by the day and then ``order``. The
+    writer needs its input grouped by the day column; sorting by it first keeps
+    the time order inside each file.
     """
     spark = df.sparkSession
     run_id = uuid.uuid4().hex[:12]
     staging = f"{target}.staging-{run_id}"
-    writer = df.write.mode("error").partitionBy(date_col)
+    writer = df.sortWithinPartitions(date_col, *order).write.mode("error").partitionBy(date_col)
     for k, v in (options if options is not None else TABLE_WRITE_OPTIONS).items():
         writer = writer.option(k, v)
     writer.parquet(staging)
