@@ -15,13 +15,20 @@ from pyspark.sql import SparkSession
 UTC = "UTC"
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str = "local[*]", app_name: str = "reqscope", shuffle_partitions: int = 8,
-                  extra_conf: dict | None = None) -> SparkSession:
+                  extra_conf: dict | None = None, driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session configured for the library.
 
     AQE is on so that shuffle partitions are coalesced at runtime and skewed
     join partitions (one hot endpoint can hold a large share of all rows) are
-    split. The UI is off: jobs run unattended.
+    split. Streaming state lives in RocksDB (off the JVM heap, spilling to
+    local disk and checkpointed), since windowed percentiles keep a value
+    histogram per window and endpoint. The UI is off: jobs run unattended.
+    ``driver_memory`` matters in local mode only, where the driver runs the
+    tasks.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -34,6 +41,8 @@ def build_session(master: str = "local[*]", app_name: str = "reqscope", shuffle_
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+        .config("spark.driver.memory", driver_memory)
     )
     for key, value in (extra_conf or {}).items():
         builder = builder.config(key, value)
