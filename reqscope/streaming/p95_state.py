@@ -1,0 +1,120 @@
+"""Streaming p95 rule as a per-endpoint stateful operator.
+
+A one-hour window sliding by a minute puts each request into 60 windows, and a
+windowed aggregation keeps a state row per (window, endpoint). Here the state
+is kept per endpoint instead: a summary of each minute of the last look-back
+(request count, largest latency at or below the threshold, latencies above
+it). When the watermark passes a tick, the endpoint's windows are evaluated
+from those summaries; an event-time timeout makes endpoints without new
+requests evaluate their remaining ticks in the same micro-batch, so every
+endpoint of a tick is emitted together, once.
+
+The p95 of a window follows from its size n, its largest value at or below the
+threshold and its values above it: counted from the top, the p95's neighbouring
+values have ranks n - ceil(h) and n - floor(h), h = 0.95(n-1); the p95 exceeds
+the threshold only if the first is above it, and the second is then a value
+above it or the largest one below.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+MINUTE_MS = 60_000
+STATE_SCHEMA = "minutes array<long>, counts array<long>, fast_max array<int>, slow array<array<int>>, next_tick long"
+OUTPUT_SCHEMA = "tick long, endpoint string, p95 double"
+
+
+def _window_p95(n: int, fast_max, slow_desc: list[int]) -> float:
+    h100 = 95 * (n - 1)
+    lo, hi, frac = h100 // 100, (h100 + 99) // 100, h100 % 100
+    v_hi = slow_desc[n - hi - 1]
+    v_lo = slow_desc[n - lo - 1] if n - lo <= len(slow_desc) else fast_max
+    return (100 * int(v_lo) + frac * (int(v_hi) - int(v_lo))) / 100.0
+
+
+def evaluator(span: int, threshold: float):
+    """The per-endpoint state function for look-back ``span`` minutes."""
+
+    def evaluate(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        endpoint = key[0]
+        store: dict[int, list] = {}
+        next_tick = 0
+        if state.exists:
+            minutes, counts, fast_max, slow, next_tick = state.get
+            for m, c, fm, s in zip(minutes, counts, fast_max, slow):
+                store[int(m)] = [int(c), None if fm is None or pd.isna(fm) else int(fm), [int(x) for x in s]]
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            values = pdf["response_time_ms"].to_numpy()
+            for m, idx in pdf.groupby("minute").indices.items():
+                v = values[idx]
+                fast, slow_v = v[v <= threshold], v[v > threshold]
+                entry = store.setdefault(int(m), [0, None, []])
+                entry[0] += len(v)
+                if len(fast):
+                    top = int(fast.max())
+                    entry[1] = top if entry[1] is None else max(entry[1], top)
+                entry[2].extend(int(x) for x in slow_v)
+
+        closed = state.getCurrentWatermarkMs() // MINUTE_MS
+        rows = []
+        if store:
+            first, last = min(store), max(store)
+            start, end = max(next_tick, first + 1), min(closed, last + span)
+            if end >= start:
+                base = start - span
+                size = end - base
+                counts = np.zeros(size, dtype=np.int64)
+                slow_counts = np.zeros(size, dtype=np.int64)
+                for m, (c, _, s) in store.items():
+                    if base <= m < end:
+                        counts[m - base] = c
+                        slow_counts[m - base] = len(s)
+                cn = np.concatenate([[0], np.cumsum(counts)])
+                cg = np.concatenate([[0], np.cumsum(slow_counts)])
+                ticks = np.arange(start, end + 1)
+                n = cn[ticks - base] - cn[ticks - span - base]
+                g = cg[ticks - base] - cg[ticks - span - base]
+                hi = (95 * (n - 1) + 99) // 100
+                for t, nt, gt in zip(ticks[(g > 0) & (g >= n - hi)], n[(g > 0) & (g >= n - hi)], g[(g > 0) & (g >= n - hi)]):
+                    window = [store[m] for m in range(int(t) - span, int(t)) if m in store]
+                    slow_desc = sorted((x for e in window for x in e[2]), reverse=True)
+                    fasts = [e[1] for e in window if e[1] is not None]
+                    p95 = _window_p95(int(nt), max(fasts) if fasts else None, slow_desc)
+                    if p95 > threshold:
+                        rows.append((int(t), endpoint, p95))
+        next_tick = max(next_tick, closed + 1)
+        store = {m: e for m, e in store.items() if m >= next_tick - span}
+        if store:
+            ms = sorted(store)
+            state.update((ms, [store[m][0] for m in ms], [store[m][1] for m in ms], [store[m][2] for m in ms], next_tick))
+            state.setTimeoutTimestamp(max(next_tick, ms[0] + 1) * MINUTE_MS)
+        else:
+            state.remove()
+        yield pd.DataFrame(rows, columns=["tick", "endpoint", "p95"])
+
+    return evaluate
+
+
+def slow_endpoints_stream(timed: DataFrame, event_time: str, lookback_seconds: int, threshold: float) -> DataFrame:
+    """Per closed tick, each endpoint whose exact p95 over the look-back exceeds
+    ``threshold``: ``tick`` (window end, zone-free), ``endpoint``, ``p95``.
+
+    ``timed`` must carry a watermark on ``event_time``.
+    """
+    span = int(lookback_seconds) // 60
+    minute = F.floor(F.unix_micros(F.col(event_time)) / F.lit(60_000_000)).cast("long")
+    rows = timed.select("endpoint", minute.alias("minute"), "response_time_ms", event_time)
+    evaluated = rows.groupBy("endpoint").applyInPandasWithState(
+        evaluator(span, threshold), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    tick = F.timestamp_add("MINUTE", F.col("tick"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return evaluated.select(tick.alias("tick"), "endpoint", "p95")
