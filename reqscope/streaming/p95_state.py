@@ -18,14 +18,20 @@ above it or the largest one below.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+# The state function runs in Python workers; shipping this module by value
+# means workers need only numpy and pandas, not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MINUTE_MS = 60_000
 STATE_SCHEMA = "minutes array<long>, counts array<long>, fast_max array<int>, slow array<array<int>>, next_tick long"
 OUTPUT_SCHEMA = "tick long, endpoint string, p95 double"
