@@ -56,3 +56,17 @@ def spike_status(count: Column, mean: Column, stddev: Column) -> Column:
         F.when(count > mean + F.lit(2) * stddev, F.lit(SPIKE_LABEL))
         .when(count > mean + stddev, F.lit(WARNING_LABEL))
     )
+
+
+def normalized_endpoint(endpoint: Column | str = "endpoint") -> Column:
+    """A path with near-duplicate spellings folded together.
+
+    Drops a query string and trailing whitespace, lower-cases, replaces purely
+    numeric path segments (raw ids) by ``{id}``, and drops trailing slashes
+    other than the root's.
+    """
+    c = F.col(endpoint) if isinstance(endpoint, str) else endpoint
+    path = F.regexp_replace(c, "\\?.*$", "")
+    path = F.lower(F.regexp_replace(path, "\\s+$", ""))
+    path = F.regexp_replace(path, "/[0-9]+(?=/|$)", "/{id}")
+    return F.regexp_replace(path, "(?<=.)/+$", "")

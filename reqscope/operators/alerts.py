@@ -143,6 +143,20 @@ def alert_log_lines(alerts: DataFrame) -> DataFrame:
     ).orderBy("line_no")
 
 
+def append_alert_log(alerts: DataFrame, log_dir: str) -> int:
+    """Append the log lines of one pass's alerts to the alert log folder.
+
+    Each pass adds one text file holding its lines in order; all clear adds
+    nothing. Returns the number of alerts written. The alerts of one pass are
+    at most one per rule, so they are counted on the driver.
+    """
+    n = alerts.count()
+    if n:
+        lines = alert_log_lines(alerts)
+        lines.coalesce(1).sortWithinPartitions("line_no").select("line").write.mode("append").text(log_dir)
+    return n
+
+
 def rules_frame(spark, rules=DEFAULT_RULES, rule_set: str = "default") -> DataFrame:
     """Rules as a DataFrame shaped like the ``alert_rules`` table."""
     return spark.createDataFrame(

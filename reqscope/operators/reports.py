@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reqscope.functions.labels import reason_phrase, spike_status
+from reqscope.functions.labels import normalized_endpoint, reason_phrase, spike_status
 from reqscope.functions.metrics import (
     count_where,
     day_of,
@@ -260,3 +260,24 @@ def error_type_shares(logs: DataFrame) -> DataFrame:
 def label_error_types(logs: DataFrame) -> DataFrame:
     """Each request's standard reason phrase by status (the stored type is ignored)."""
     return logs.select("log_id", "status_code", reason_phrase("status_code").alias("error_label"))
+
+
+def normalized_endpoint_error_rates(logs: DataFrame) -> DataFrame:
+    """Requests, errors and error rate per normalized path, with the number of
+    raw spellings folded into it, worst rate first.
+
+    Raw ids, case, trailing slashes or spaces and query strings otherwise split
+    one service's traffic over many endpoints. The spelling count is an exact
+    distinct count per path, computed as a second grouping over the (path,
+    spelling) pairs so no group holds more than its distinct spellings.
+    """
+    keyed = logs.select(normalized_endpoint("endpoint").alias("path"), "endpoint", "status_code")
+    per_spelling = keyed.groupBy("path", "endpoint").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(is_error(), 1)).alias("e")
+    )
+    agg = per_spelling.groupBy("path").agg(
+        F.count(F.lit(1)).alias("spellings"), F.sum("n").alias("total_requests"), F.sum("e").alias("errors")
+    )
+    return agg.select(
+        "path", "spellings", "total_requests", "errors", percent(F.col("errors"), F.col("total_requests")).alias("error_rate_pct")
+    ).orderBy(F.col("error_rate_pct").desc(), F.col("path").asc())

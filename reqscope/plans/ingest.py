@@ -56,6 +56,22 @@ def _numbered(rows: DataFrame) -> DataFrame:
 
 def load_log_files(spark: SparkSession, tables_dir: str, table_path: str | None = None,
                    run_dir: str | None = None) -> DataFrame:
+    """Load the incoming files of a tables folder (its ``log_lines`` table);
+    see :func:`load_lines`."""
+    return load_lines(spark, _lines(spark, tables_dir), table_path, run_dir)
+
+
+def load_csv_files(spark: SparkSession, csv_dir: str, table_path: str | None = None,
+                   run_dir: str | None = None) -> DataFrame:
+    """Load the CSV files under ``csv_dir``; see :func:`load_lines`."""
+    from reqscope.sources.csv_files import read_csv_lines
+
+    ensure_utc(spark)
+    return load_lines(spark, read_csv_lines(spark, csv_dir), table_path, run_dir)
+
+
+def load_lines(spark: SparkSession, lines: DataFrame, table_path: str | None = None,
+               run_dir: str | None = None) -> DataFrame:
     """Load every file that has no invalid row; reject the others whole.
 
     Rejected files and their invalid rows go to ``run_dir/rejected``; the
@@ -66,7 +82,6 @@ def load_log_files(spark: SparkSession, tables_dir: str, table_path: str | None
     """
     run = run_dir or new_run_dir(spark, "load")
     target = table_path or f"{run}/request_log"
-    lines = _lines(spark, tables_dir)
     checked = _checked(lines)
     log_files.file_summary(lines, checked).write.mode("overwrite").parquet(f"{run}/summary")
     summary = spark.read.parquet(f"{run}/summary")

@@ -70,3 +70,7 @@ def hourly_error_spikes_by_endpoint(spark: SparkSession, tables_dir: str) -> Dat
 
 def label_error_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.label_error_types(_logs(spark, tables_dir))
+
+
+def normalized_endpoint_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.normalized_endpoint_error_rates(_logs(spark, tables_dir))

@@ -134,3 +134,18 @@ def test_run_alert_pass_writes_log(spark, sf001, tmp_path):
     assert got == rows(alert_jobs.evaluate_alerts(spark, sf001))
     logged = [r[0] for r in spark.read.text(f"{run}/alert_log").collect()]
     assert logged == [line for _, line in rows(alert_jobs.alert_log_lines(spark, sf001))]
+
+
+def test_alert_episodes(spark, logs, sf0001):
+    history = replay.alert_history(logs)
+    episodes = rows(replay.alert_episodes(history))
+    ticks = rows(history)
+    for rule in {r[2] for r in ticks}:
+        mine = sorted(r[0] for r in ticks if r[2] == rule)
+        runs = [e for e in episodes if e[0] == rule]
+        assert sum(e[4] for e in runs) == len(mine)
+        for e in runs:
+            assert (e[3] - e[2]).total_seconds() == 60 * (e[4] - 1)
+    got = rows(alert_jobs.alert_episodes(spark, sf0001))
+    expected = [tuple(r) for r in duck(sf0001).execute(sql_text(alerts.__file__, "alert_episodes")).fetchall()]
+    assert got == expected

@@ -156,3 +156,31 @@ def test_reload_of_clean_files(spark, tmp_path):
     assert rows(ingest.reload_log_table(spark, str(folder), table_path=target, run_dir=str(tmp_path / "r"))) == [(3,)]
     loaded = rows(spark.read.parquet(target).orderBy("log_id").select("log_id", "endpoint"))
     assert loaded == [(1, '/v2/search?q=red,the "best"'), (2, "/v2/x "), (3, "/v2/x ")]
+
+
+def test_csv_files_read_back_as_numbered_lines(spark, sf001, tmp_path):
+    """Files written from the lines table read back line for line, even when
+    the reader splits each file across several tasks."""
+    from reqscope.sources.csv_files import read_csv_lines
+
+    line_rows = rows(spark.read.parquet(os.path.join(sf001, "log_lines.parquet")).select("file_name", "line_no", "line"))
+    files = {}
+    for f, n, line in line_rows:
+        files.setdefault(f, []).append((n, line))
+    folder = tmp_path / "incoming"
+    for f, lines in files.items():
+        target = folder / f
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_text("".join(line + "\n" for _, line in sorted(lines)), encoding="utf-8", newline="")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got = rows(read_csv_lines(spark, str(folder)))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    prefix = "file:" + str(folder) + "/"
+    got = sorted((f[len(prefix):] if f.startswith(prefix) else f, n, line) for f, n, line in got)
+    expected = sorted((f, n, line[:-1] if line.endswith("\r") else line) for f, n, line in line_rows)
+    assert got == expected
+    # The whole load works on the files as it does on the lines table.
+    table = rows(ingest.load_csv_files(spark, str(folder), table_path=str(tmp_path / "t"), run_dir=str(tmp_path / "r")))
+    assert len(table) == len(rows(ingest.load_log_files(spark, sf001, table_path=str(tmp_path / "t2"), run_dir=str(tmp_path / "r2"))))

@@ -164,3 +164,29 @@ def test_approx_percentiles_within_rank_error(spark, sf001):
         assert n == len(groups[endpoint])
         assert _rank_ok(groups[endpoint], 0.95, p95) and _rank_ok(groups[endpoint], 0.99, p99)
         assert p95 <= p99
+
+
+def test_normalized_endpoint(spark):
+    from pyspark.sql import functions as F
+
+    from reqscope.functions.labels import normalized_endpoint
+
+    cases = [
+        ("/V2/Orders/123/", "/v2/orders/{id}"),
+        ("/v2/search?q=red,the \"best\"", "/v2/search"),
+        ("/", "/"),
+        ("/a/1/2/3", "/a/{id}/{id}/{id}"),
+        ("/v2/carts ", "/v2/carts"),
+        ("/v2/orders/{id}/history", "/v2/orders/{id}/history"),
+        ("/v2/x1/9a", "/v2/x1/9a"),
+    ]
+    df = spark.createDataFrame([(a,) for a, _ in cases], "endpoint string")
+    assert [r[0] for r in df.select(normalized_endpoint("endpoint")).collect()] == [b for _, b in cases]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_normalized_endpoint_error_rates_matches_sql(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    got = rows(report_jobs.normalized_endpoint_error_rates(spark, tables))
+    sql = sql_text(reports.__file__, "normalized_endpoint_error_rates")
+    assert got == [tuple(r) for r in duck(tables).execute(sql).fetchall()]
