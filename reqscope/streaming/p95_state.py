@@ -1,19 +1,22 @@
-"""Streaming p95 rule as a per-endpoint stateful operator.
+"""Streaming p95 rule as a stateful operator over minute summaries.
 
 A one-hour window sliding by a minute puts each request into 60 windows, and a
 windowed aggregation keeps a state row per (window, endpoint). Here the state
-is kept per endpoint instead: a summary of each minute of the last look-back
-(request count, largest latency at or below the threshold, latencies above
-it). When the watermark passes a tick, the endpoint's windows are evaluated
-from those summaries; an event-time timeout makes endpoints without new
-requests evaluate their remaining ticks in the same micro-batch, so every
-endpoint of a tick is emitted together, once.
+holds, per endpoint, a summary of each minute of the last look-back: request
+count, largest latency at or below the threshold, latencies above it. When the
+watermark passes a tick, the windows ending there are evaluated from the
+summaries. State is grouped by a hash bucket of the endpoint, so one Python
+call serves many endpoints (a long tail of rarely seen paths would otherwise
+cost one call each); an event-time timeout makes buckets without new requests
+evaluate their remaining ticks in the same micro-batch, so every endpoint of a
+tick is emitted together, once.
 
 The p95 of a window follows from its size n, its largest value at or below the
 threshold and its values above it: counted from the top, the p95's neighbouring
 values have ranks n - ceil(h) and n - floor(h), h = 0.95(n-1); the p95 exceeds
 the threshold only if the first is above it, and the second is then a value
-above it or the largest one below.
+above it or the largest one below. Endpoints without values above the
+threshold are never evaluated.
 """
 
 from __future__ import annotations
@@ -33,8 +36,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MINUTE_MS = 60_000
-STATE_SCHEMA = "minutes array<long>, counts array<long>, fast_max array<int>, slow array<array<int>>, next_tick long"
+DEFAULT_BUCKETS = 256
+STATE_SCHEMA = (
+    "endpoints array<string>, minutes array<long>, counts array<long>, fast_max array<int>, "
+    "slow array<array<int>>, next_tick long"
+)
 OUTPUT_SCHEMA = "tick long, endpoint string, p95 double"
+_COLUMNS = ["endpoint", "minute", "n", "le", "slow"]
 
 
 def _window_p95(n: int, fast_max, slow_desc: list[int]) -> float:
@@ -45,72 +53,97 @@ def _window_p95(n: int, fast_max, slow_desc: list[int]) -> float:
     return (100 * int(v_lo) + frac * (int(v_hi) - int(v_lo))) / 100.0
 
 
+def _summaries(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Per (endpoint, minute): count, largest fast value, list of slow values."""
+    rt = rows["response_time_ms"]
+    slow = rt > threshold
+    keyed = rows.assign(fast=rt.where(~slow))
+    out = keyed.groupby(["endpoint", "minute"], sort=False).agg(n=("response_time_ms", "size"), le=("fast", "max"))
+    lists = rows[slow].groupby(["endpoint", "minute"], sort=False)["response_time_ms"].agg(list)
+    out["slow"] = lists.reindex(out.index)
+    out["slow"] = out["slow"].apply(lambda v: v if isinstance(v, list) else [])
+    return out.reset_index()[_COLUMNS]
+
+
+def _merge(frames: list[pd.DataFrame]) -> pd.DataFrame:
+    if len(frames) == 1:
+        return frames[0]
+    both = pd.concat(frames, ignore_index=True)
+    merged = both.groupby(["endpoint", "minute"], sort=False).agg(
+        n=("n", "sum"), le=("le", "max"), slow=("slow", lambda col: [v for part in col for v in part])
+    )
+    return merged.reset_index()[_COLUMNS]
+
+
+def _evaluate_endpoint(endpoint: str, part: pd.DataFrame, start_tick: int, closed: int, span: int,
+                       threshold: float) -> list[tuple]:
+    minutes = part["minute"].to_numpy(dtype=np.int64)
+    start, end = max(start_tick, int(minutes.min()) + 1), min(closed, int(minutes.max()) + span)
+    if end < start:
+        return []
+    base = start - span
+    inside = (minutes >= base) & (minutes < end)
+    idx = minutes[inside] - base
+    counts = np.zeros(end - base, dtype=np.int64)
+    slow_counts = np.zeros(end - base, dtype=np.int64)
+    counts[idx] = part["n"].to_numpy(dtype=np.int64)[inside]
+    slow_counts[idx] = part["slow"].map(len).to_numpy(dtype=np.int64)[inside]
+    cn, cg = np.concatenate([[0], np.cumsum(counts)]), np.concatenate([[0], np.cumsum(slow_counts)])
+    ticks = np.arange(start, end + 1)
+    n = cn[ticks - base] - cn[ticks - span - base]
+    g = cg[ticks - base] - cg[ticks - span - base]
+    possible = (g > 0) & (g >= n - (95 * (n - 1) + 99) // 100)
+    if not possible.any():
+        return []
+    by_minute = {int(m): (le, s) for m, le, s in zip(minutes, part["le"], part["slow"])}
+    out = []
+    for t, nt in zip(ticks[possible], n[possible]):
+        window = [by_minute[m] for m in range(int(t) - span, int(t)) if m in by_minute]
+        slow_desc = sorted((v for _, s in window for v in s), reverse=True)
+        fasts = [le for le, _ in window if le is not None and not pd.isna(le)]
+        p95 = _window_p95(int(nt), max(fasts) if fasts else None, slow_desc)
+        if p95 > threshold:
+            out.append((int(t), endpoint, p95))
+    return out
+
+
 def evaluator(span: int, threshold: float):
-    """The per-endpoint state function for look-back ``span`` minutes."""
+    """The state function of one bucket of endpoints, for a look-back of ``span`` minutes."""
 
     def evaluate(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        endpoint = key[0]
-        store: dict[int, list] = {}
-        next_tick = 0
+        frames, next_tick = [], 0
         if state.exists:
-            minutes, counts, fast_max, slow, next_tick = state.get
-            for m, c, fm, s in zip(minutes, counts, fast_max, slow):
-                store[int(m)] = [int(c), None if fm is None or pd.isna(fm) else int(fm), [int(x) for x in s]]
+            endpoints, minutes, counts, fast_max, slow, next_tick = state.get
+            frames.append(pd.DataFrame({"endpoint": list(endpoints), "minute": list(minutes), "n": list(counts),
+                                        "le": list(fast_max), "slow": [list(s) for s in slow]}))
         for pdf in batches:
-            if pdf.empty:
-                continue
-            values = pdf["response_time_ms"].to_numpy()
-            for m, idx in pdf.groupby("minute").indices.items():
-                v = values[idx]
-                fast, slow_v = v[v <= threshold], v[v > threshold]
-                entry = store.setdefault(int(m), [0, None, []])
-                entry[0] += len(v)
-                if len(fast):
-                    top = int(fast.max())
-                    entry[1] = top if entry[1] is None else max(entry[1], top)
-                entry[2].extend(int(x) for x in slow_v)
-
+            if not pdf.empty:
+                frames.append(_summaries(pdf, threshold))
         closed = state.getCurrentWatermarkMs() // MINUTE_MS
-        rows = []
-        if store:
-            first, last = min(store), max(store)
-            start, end = max(next_tick, first + 1), min(closed, last + span)
-            if end >= start:
-                base = start - span
-                size = end - base
-                counts = np.zeros(size, dtype=np.int64)
-                slow_counts = np.zeros(size, dtype=np.int64)
-                for m, (c, _, s) in store.items():
-                    if base <= m < end:
-                        counts[m - base] = c
-                        slow_counts[m - base] = len(s)
-                cn = np.concatenate([[0], np.cumsum(counts)])
-                cg = np.concatenate([[0], np.cumsum(slow_counts)])
-                ticks = np.arange(start, end + 1)
-                n = cn[ticks - base] - cn[ticks - span - base]
-                g = cg[ticks - base] - cg[ticks - span - base]
-                hi = (95 * (n - 1) + 99) // 100
-                for t, nt, gt in zip(ticks[(g > 0) & (g >= n - hi)], n[(g > 0) & (g >= n - hi)], g[(g > 0) & (g >= n - hi)]):
-                    window = [store[m] for m in range(int(t) - span, int(t)) if m in store]
-                    slow_desc = sorted((x for e in window for x in e[2]), reverse=True)
-                    fasts = [e[1] for e in window if e[1] is not None]
-                    p95 = _window_p95(int(nt), max(fasts) if fasts else None, slow_desc)
-                    if p95 > threshold:
-                        rows.append((int(t), endpoint, p95))
-        next_tick = max(next_tick, closed + 1)
-        store = {m: e for m, e in store.items() if m >= next_tick - span}
-        if store:
-            ms = sorted(store)
-            state.update((ms, [store[m][0] for m in ms], [store[m][1] for m in ms], [store[m][2] for m in ms], next_tick))
-            state.setTimeoutTimestamp(max(next_tick, ms[0] + 1) * MINUTE_MS)
-        else:
+        rows: list[tuple] = []
+        store = _merge(frames) if frames else pd.DataFrame(columns=_COLUMNS)
+        if not store.empty:
+            has_slow = store["slow"].map(len) > 0
+            for endpoint in store.loc[has_slow, "endpoint"].unique():
+                part = store[store["endpoint"] == endpoint]
+                rows += _evaluate_endpoint(endpoint, part, next_tick, closed, span, threshold)
+        next_tick = max(int(next_tick), int(closed) + 1)
+        store = store[store["minute"] >= next_tick - span]
+        if store.empty:
             state.remove()
+        else:
+            le = [None if pd.isna(v) else int(v) for v in store["le"]]
+            state.update((store["endpoint"].tolist(), store["minute"].astype("int64").tolist(),
+                          store["n"].astype("int64").tolist(), le, [[int(v) for v in s] for s in store["slow"]],
+                          next_tick))
+            state.setTimeoutTimestamp(max(next_tick, int(store["minute"].min()) + 1) * MINUTE_MS)
         yield pd.DataFrame(rows, columns=["tick", "endpoint", "p95"])
 
     return evaluate
 
 
-def slow_endpoints_stream(timed: DataFrame, event_time: str, lookback_seconds: int, threshold: float) -> DataFrame:
+def slow_endpoints_stream(timed: DataFrame, event_time: str, lookback_seconds: int, threshold: float,
+                          buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Per closed tick, each endpoint whose exact p95 over the look-back exceeds
     ``threshold``: ``tick`` (window end, zone-free), ``endpoint``, ``p95``.
 
@@ -118,8 +151,11 @@ def slow_endpoints_stream(timed: DataFrame, event_time: str, lookback_seconds: i
     """
     span = int(lookback_seconds) // 60
     minute = F.floor(F.unix_micros(F.col(event_time)) / F.lit(60_000_000)).cast("long")
-    rows = timed.select("endpoint", minute.alias("minute"), "response_time_ms", event_time)
-    evaluated = rows.groupBy("endpoint").applyInPandasWithState(
+    rows = timed.select(
+        F.pmod(F.xxhash64("endpoint"), F.lit(buckets)).alias("bucket"), "endpoint", minute.alias("minute"),
+        "response_time_ms", event_time,
+    )
+    evaluated = rows.groupBy("bucket").applyInPandasWithState(
         evaluator(span, threshold), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
     tick = F.timestamp_add("MINUTE", F.col("tick"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
