@@ -1,9 +1,9 @@
 """Levels, rule names and message text of the alert rules.
 
-The error-rate rule rounds its percentage the way a float is rounded in the
-original polling tool: the double ``100 * errors / total`` rounded to two
-decimals on its exact binary value, exact ties to even (41/800 = 5.125 gives
-5.12). ``format_number`` does exactly that; ``bround`` does not, because it
+The error-rate rule rounds its percentage as Python's ``round`` rounds a
+float: the double ``100 * errors / total`` rounded to two decimals on its exact
+binary value, exact ties to even (41/800 = 5.125 gives 5.12). Reports instead
+round the exact ratio half away from zero (5.13). ``format_number`` does exactly that; ``bround`` does not, because it
 rounds the shortest decimal text of the double. The printed rate is the
 shortest decimal that reads back as that double, with at least one digit after
 the point (50.0, 71.43).

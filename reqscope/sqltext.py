@@ -1,4 +1,4 @@
-"""Loading the DuckDB reference SQL kept beside each operator module.
+"""Loading the DuckDB SQL kept beside each operator module.
 
 Each ``NAME.sql`` file states, independently of the Spark code, what the
 operator of the same name returns, over views named like the stored tables.

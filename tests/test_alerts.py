@@ -114,7 +114,7 @@ SQL_CHECKED = [
 
 @pytest.mark.parametrize("name", SQL_CHECKED)
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, name, folder):
+def test_matches_duckdb_sql(spark, request, name, folder):
     tables = request.getfixturevalue(folder)
     got = rows(getattr(alert_jobs, name)(spark, tables))
     expected = [tuple(r) for r in duck(tables).execute(sql_text(alerts.__file__, name, as_of=AS_OF)).fetchall()]
@@ -122,7 +122,7 @@ def test_matches_reference_sql(spark, request, name, folder):
 
 
 @pytest.mark.parametrize("name", ["alert_history", "alert_history_rule_sets"])
-def test_history_matches_reference_sql(spark, sf0001, name):
+def test_history_matches_duckdb_sql(spark, sf0001, name):
     got = rows(getattr(alert_jobs, name)(spark, sf0001))
     expected = [tuple(r) for r in duck(sf0001).execute(sql_text(alerts.__file__, name)).fetchall()]
     assert got == expected

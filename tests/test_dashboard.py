@@ -1,5 +1,5 @@
 """Dashboard panels: golden answers, empty ranges, per-view stats against a
-brute-force join, and agreement with the DuckDB reference SQL."""
+brute-force join, and agreement with the DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -95,7 +95,7 @@ SQL_OPERATORS = [
 
 @pytest.mark.parametrize("name", SQL_OPERATORS)
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, name, folder):
+def test_matches_duckdb_sql(spark, request, name, folder):
     tables = request.getfixturevalue(folder)
     got = rows(getattr(dashboard_jobs, name)(spark, tables))
     sql = sql_text(dashboard.__file__, name, start=RANGE_START, end=RANGE_END, as_of=AS_OF)

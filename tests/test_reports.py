@@ -1,5 +1,5 @@
 """Reports: hand-worked answers on the golden rows, edge cases, and agreement
-with the DuckDB reference SQL on the generated tables (including the dirty copy)."""
+with the DuckDB SQL on the generated tables (including the dirty copy)."""
 
 from __future__ import annotations
 
@@ -130,7 +130,7 @@ SQL_CHECKED = [
 
 @pytest.mark.parametrize("name", SQL_CHECKED)
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, name, folder):
+def test_matches_duckdb_sql(spark, request, name, folder):
     tables = request.getfixturevalue(folder)
     got = rows(getattr(report_jobs, name)(spark, tables))
     expected = [tuple(r) for r in duck(tables).execute(sql_text(reports.__file__, name, as_of=AS_OF)).fetchall()]
