@@ -49,6 +49,17 @@ def log_file_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_files.file_summary(lines, _checked(lines)).orderBy("file_name")
 
 
+def _checked_once(spark: SparkSession, lines: DataFrame, run: str) -> DataFrame:
+    """Parse and validate every line once, written to the run folder.
+
+    The summary, the quarantine and the load all read this table, so the
+    regular-expression parsing runs once, and a lost executor recomputes from
+    the written table rather than from the raw lines.
+    """
+    _checked(lines).write.mode("overwrite").parquet(f"{run}/checked")
+    return spark.read.parquet(f"{run}/checked")
+
+
 def _numbered(rows: DataFrame) -> DataFrame:
     numbered = dense_ids(rows.withColumn("log_id", F.lit(None).cast("long")), LOAD_ORDER, "log_id")
     return numbered.select(*REQUEST_COLUMNS, "log_date", "file_name", "line_no")
@@ -82,7 +93,7 @@ def load_lines(spark: SparkSession, lines: DataFrame, table_path: str | None = N
     """
     run = run_dir or new_run_dir(spark, "load")
     target = table_path or f"{run}/request_log"
-    checked = _checked(lines)
+    checked = _checked_once(spark, lines, run)
     log_files.file_summary(lines, checked).write.mode("overwrite").parquet(f"{run}/summary")
     summary = spark.read.parquet(f"{run}/summary")
     rejected = summary.where(~F.col("accepted")).select("file_name")
@@ -109,7 +120,7 @@ def reload_log_table(spark: SparkSession, tables_dir: str, table_path: str | Non
     run = run_dir or new_run_dir(spark, "reload")
     target = table_path or f"{run}/request_log"
     lines = _lines(spark, tables_dir)
-    checked = _checked(lines)
+    checked = _checked_once(spark, lines, run)
     log_files.violation_rows(checked).write.mode("overwrite").parquet(f"{run}/violations")
     bad = spark.read.parquet(f"{run}/violations")
     if not bad.isEmpty():
