@@ -44,11 +44,6 @@ def count_where(predicate: Column) -> Column:
     return F.sum(F.when(predicate, F.lit(1)).otherwise(F.lit(0)))
 
 
-def count_if_any(predicate: Column) -> Column:
-    """Number of rows where the predicate holds; 0 over no rows."""
-    return F.count(F.when(predicate, F.lit(1)))
-
-
 def round_ratio(numerator: Column, denominator: Column, scale: int, factor: int = 1) -> Column:
     """``round(factor * numerator / denominator, scale)``, half away from zero, exact.
 

@@ -249,14 +249,6 @@ def error_breakdown(logs: DataFrame) -> DataFrame:
     ).orderBy(F.col("occurrences").desc(), F.col("status_code").asc(), F.col("error_type").asc_nulls_last())
 
 
-def error_type_shares(logs: DataFrame) -> DataFrame:
-    """Each (error type, status) with its count and share of all errors (no times)."""
-    g = _error_groups(logs, with_times=False)
-    return g.select(
-        "error_type", "status_code", "occurrences", percent(F.col("occurrences"), F.col("_all")).alias("pct")
-    ).orderBy(F.col("occurrences").desc(), F.col("status_code").asc(), F.col("error_type").asc_nulls_last())
-
-
 def label_error_types(logs: DataFrame) -> DataFrame:
     """Each request's standard reason phrase by status (the stored type is ignored)."""
     return logs.select("log_id", "status_code", reason_phrase("status_code").alias("error_label"))
