@@ -168,26 +168,27 @@ def rules_frame(spark, rules=DEFAULT_RULES, rule_set: str = "default") -> DataFr
 def evaluate_rule_sets(logs: DataFrame, rules: DataFrame, as_of) -> DataFrame:
     """Evaluate every configured rule at one moment; one row per firing rule.
 
-    Rows of the longest look-back are read once (the bound is a literal, so it
-    reaches the scan); each row is paired with the distinct look-backs that
-    contain it, a list of a handful of durations broadcast after a size check.
-    ``metric_value`` is the rounded error rate, the highest endpoint p95 or the
-    server-error count; ``detail`` lists the slow endpoints of p95 rules.
+    Each distinct look-back of the configuration (a handful of durations) is
+    measured once over its own rows, selected by a literal time bound that
+    reaches the Parquet scan. ``metric_value`` is the rounded error rate, the
+    highest endpoint p95 or the server-error count; ``detail`` lists the slow
+    endpoints of p95 rules.
     """
     at = ntz_literal(as_of)
-    spans = bounded_broadcast(rules.select("lookback_seconds").distinct(), 10_000)
-    longest = rules.agg(F.max("lookback_seconds")).first()[0]
-    if longest is None:
+    spans = sorted({int(r[0]) for r in rules.select("lookback_seconds").distinct().collect()})
+    if not spans:
         return _empty_rule_set_result(rules)
-    recent = since(logs, at - seconds_interval(int(longest)))
-    paired = recent.join(spans, F.col("timestamp") >= at - seconds_interval(F.col("lookback_seconds")))
-
-    counts = paired.groupBy("lookback_seconds").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when(is_error(), 1)).alias("e"),
-        F.count(F.when(is_server_error(), 1)).alias("s"),
-    )
-    p95 = endpoint_p95(paired, ["lookback_seconds"])
+    counts, p95 = None, None
+    for span in spans:
+        window = since(logs, at - seconds_interval(span))
+        c = window.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count(F.when(is_error(), 1)).alias("e"),
+            F.count(F.when(is_server_error(), 1)).alias("s"),
+        ).withColumn("lookback_seconds", F.lit(span).cast("long"))
+        p = endpoint_p95(window, []).withColumn("lookback_seconds", F.lit(span).cast("long"))
+        counts = c if counts is None else counts.unionByName(c)
+        p95 = p if p95 is None else p95.unionByName(p)
     p95_rules = rules.where(F.col("metric") == P95_LATENCY).select("rule_set", "position", "lookback_seconds", "threshold")
     p95_detail = (
         p95.join(bounded_broadcast(p95_rules, 10_000), "lookback_seconds")

@@ -137,7 +137,8 @@ def evaluator(span: int, threshold: float):
                           store["n"].astype("int64").tolist(), le, [[int(v) for v in s] for s in store["slow"]],
                           next_tick))
             state.setTimeoutTimestamp(max(next_tick, int(store["minute"].min()) + 1) * MINUTE_MS)
-        yield pd.DataFrame(rows, columns=["tick", "endpoint", "p95"])
+        if rows:
+            yield pd.DataFrame(rows, columns=["tick", "endpoint", "p95"])
 
     return evaluate
 
