@@ -149,3 +149,10 @@ def test_alert_episodes(spark, logs, sf0001):
     got = rows(alert_jobs.alert_episodes(spark, sf0001))
     expected = [tuple(r) for r in duck(sf0001).execute(sql_text(alerts.__file__, "alert_episodes")).fetchall()]
     assert got == expected
+
+
+def test_polling_interval_keeps_its_ticks(logs):
+    every_minute = rows(replay.alert_history(logs))
+    every_five = rows(replay.alert_history(logs, every_minutes=5))
+    assert every_five == [r for r in every_minute if r[0].minute % 5 == 0]
+    assert every_five
