@@ -86,8 +86,12 @@ def _evaluate_endpoint(endpoint: str, part: pd.DataFrame, start_tick: int, close
     idx = minutes[inside] - base
     counts = np.zeros(end - base, dtype=np.int64)
     slow_counts = np.zeros(end - base, dtype=np.int64)
+    none = np.iinfo(np.int64).min
+    fast = np.full(end - base, none, dtype=np.int64)
     counts[idx] = part["n"].to_numpy(dtype=np.int64)[inside]
-    slow_counts[idx] = part["slow"].map(len).to_numpy(dtype=np.int64)[inside]
+    slow_lists = part["slow"].to_numpy()[inside]
+    slow_counts[idx] = [len(v) for v in slow_lists]
+    fast[idx] = part["le"].astype("float64").fillna(float(none)).to_numpy()[inside].astype(np.int64)
     cn, cg = np.concatenate([[0], np.cumsum(counts)]), np.concatenate([[0], np.cumsum(slow_counts)])
     ticks = np.arange(start, end + 1)
     n = cn[ticks - base] - cn[ticks - span - base]
@@ -95,13 +99,16 @@ def _evaluate_endpoint(endpoint: str, part: pd.DataFrame, start_tick: int, close
     possible = (g > 0) & (g >= n - (95 * (n - 1) + 99) // 100)
     if not possible.any():
         return []
-    by_minute = {int(m): (le, s) for m, le, s in zip(minutes, part["le"], part["slow"])}
+    # Slow values laid out in minute order, so a window is one slice.
+    order = np.argsort(idx, kind="stable")
+    values = np.concatenate([np.asarray(slow_lists[i], dtype=np.int64) for i in order]) if len(order) else np.zeros(0, np.int64)
+    offsets = np.concatenate([[0], np.cumsum(slow_counts)])
     out = []
     for t, nt in zip(ticks[possible], n[possible]):
-        window = [by_minute[m] for m in range(int(t) - span, int(t)) if m in by_minute]
-        slow_desc = sorted((v for _, s in window for v in s), reverse=True)
-        fasts = [le for le, _ in window if le is not None and not pd.isna(le)]
-        p95 = _window_p95(int(nt), max(fasts) if fasts else None, slow_desc)
+        lo_m, hi_m = int(t) - span - base, int(t) - base
+        window = np.sort(values[offsets[lo_m]:offsets[hi_m]])[::-1]
+        below = int(fast[lo_m:hi_m].max())
+        p95 = _window_p95(int(nt), below if below != none else None, window)
         if p95 > threshold:
             out.append((int(t), endpoint, p95))
     return out
