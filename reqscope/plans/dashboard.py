@@ -70,7 +70,7 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str, start=RANGE_START, e
     """
     logs = _logs(spark, tables_dir)
     out = out_dir or new_run_dir(spark, "dashboard")
-    rollup(time_range(logs, start, end)).write.mode("overwrite").parquet(f"{out}/rollup")
+    rollup(time_range(logs, start, end)).write.mode("errorifexists").parquet(f"{out}/rollup")
     counts = as_counted(spark.read.parquet(f"{out}/rollup"))
     datasets = {
         "hourly_error_rate": dashboard.hourly_error_rate(counts),
@@ -80,7 +80,7 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str, start=RANGE_START, e
         "stats": dashboard.stats(counts),
     }
     for name, df in datasets.items():
-        df.coalesce(1).write.mode("overwrite").parquet(f"{out}/{name}")
+        df.coalesce(1).write.mode("errorifexists").parquet(f"{out}/{name}")
     return spark.read.parquet(f"{out}/stats").select(
         "total_requests", "error_rate", "error_rate_band", "avg_response_ms", "latency_band", "server_errors",
         "server_error_band"
@@ -99,7 +99,7 @@ def rollup_backfill_hourly(spark: SparkSession, tables_dir: str, out_dir: str |
         rollup(logs, "hour")
         .withColumn("bucket_date", F.to_date("bucket_start"))
         .repartition("bucket_date")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("bucket_date")
         .parquet(out)
     )

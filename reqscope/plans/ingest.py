@@ -39,7 +39,7 @@ def parse_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def log_file_violations(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Every invalid field of every data row, written to a quarantine folder."""
     out = quarantine_dir or new_run_dir(spark, "quarantine")
-    log_files.violation_rows(_checked(_lines(spark, tables_dir))).write.mode("overwrite").parquet(out)
+    log_files.violation_rows(_checked(_lines(spark, tables_dir))).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out).orderBy("file_name", "line_no", "column_name")
 
 
@@ -56,7 +56,7 @@ def _checked_once(spark: SparkSession, lines: DataFrame, run: str) -> DataFrame:
     regular-expression parsing runs once, and a lost executor recomputes from
     the written table rather than from the raw lines.
     """
-    _checked(lines).write.mode("overwrite").parquet(f"{run}/checked")
+    _checked(lines).write.mode("errorifexists").parquet(f"{run}/checked")
     return spark.read.parquet(f"{run}/checked")
 
 
@@ -94,11 +94,11 @@ def load_lines(spark: SparkSession, lines: DataFrame, table_path: str | None = N
     run = run_dir or new_run_dir(spark, "load")
     target = table_path or f"{run}/request_log"
     checked = _checked_once(spark, lines, run)
-    log_files.file_summary(lines, checked).write.mode("overwrite").parquet(f"{run}/summary")
+    log_files.file_summary(lines, checked).write.mode("errorifexists").parquet(f"{run}/summary")
     summary = spark.read.parquet(f"{run}/summary")
     rejected = summary.where(~F.col("accepted")).select("file_name")
     accepted = summary.where(F.col("accepted")).select("file_name")
-    log_files.violation_rows(checked).join(bounded_broadcast(rejected), "file_name").write.mode("overwrite").parquet(
+    log_files.violation_rows(checked).join(bounded_broadcast(rejected), "file_name").write.mode("errorifexists").parquet(
         f"{run}/rejected"
     )
     rows = log_files.valid_rows(checked).join(bounded_broadcast(accepted), "file_name")
@@ -121,7 +121,7 @@ def reload_log_table(spark: SparkSession, tables_dir: str, table_path: str | Non
     target = table_path or f"{run}/request_log"
     lines = _lines(spark, tables_dir)
     checked = _checked_once(spark, lines, run)
-    log_files.violation_rows(checked).write.mode("overwrite").parquet(f"{run}/violations")
+    log_files.violation_rows(checked).write.mode("errorifexists").parquet(f"{run}/violations")
     bad = spark.read.parquet(f"{run}/violations")
     if not bad.isEmpty():
         log.error("reload refused: %d invalid fields, listed in %s/violations", bad.count(), run)
