@@ -49,6 +49,7 @@ def short_decimal_text(x: Column) -> Column:
 
 
 def error_rate_message(rate: Column, errors: Column, total: Column, threshold: float) -> Column:
+    """'Error rate is {rate}% in the last hour ({errors}/{total} requests). Threshold: {threshold}%'."""
     return F.concat(
         F.lit("Error rate is "),
         short_decimal_text(rate),
@@ -66,10 +67,12 @@ def endpoint_item(endpoint: Column, p95: Column) -> Column:
 
 
 def p95_message_prefix(threshold: float) -> str:
+    """'Slow endpoints detected (P95 > {threshold}ms): '."""
     return f"Slow endpoints detected (P95 > {threshold}ms): "
 
 
 def server_errors_message(count: Column, threshold: float) -> Column:
+    """'{count} server errors (5xx) detected in the last 15 minutes. Threshold: {threshold}'."""
     return F.concat(
         count.cast("string"),
         F.lit(f" server errors (5xx) detected in the last 15 minutes. Threshold: {threshold}"),

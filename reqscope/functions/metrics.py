@@ -22,15 +22,18 @@ _WIDE = "decimal(38,0)"
 
 
 def is_error(status: Column | str = "status_code") -> Column:
+    """Status 400 or more."""
     return F.col(status) >= ERROR_MIN_STATUS if isinstance(status, str) else status >= ERROR_MIN_STATUS
 
 
 def is_client_error(status: Column | str = "status_code") -> Column:
+    """Status 400 to 499."""
     c = F.col(status) if isinstance(status, str) else status
     return c.between(ERROR_MIN_STATUS, SERVER_ERROR_MIN_STATUS - 1)
 
 
 def is_server_error(status: Column | str = "status_code") -> Column:
+    """Status 500 or more, with no upper limit."""
     c = F.col(status) if isinstance(status, str) else status
     return c >= SERVER_ERROR_MIN_STATUS
 

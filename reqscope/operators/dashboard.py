@@ -78,18 +78,22 @@ def stats(counts: DataFrame) -> DataFrame:
 
 
 def error_rate_stat(counts: DataFrame) -> DataFrame:
+    """Error percentage stat with its band."""
     return stats(counts).select(F.col("error_rate"), F.col("error_rate_band").alias("band"))
 
 
 def total_requests_stat(counts: DataFrame) -> DataFrame:
+    """Request count stat."""
     return stats(counts).select("total_requests")
 
 
 def avg_latency_stat(counts: DataFrame) -> DataFrame:
+    """Mean latency stat (whole ms) with its band."""
     return stats(counts).select("avg_response_ms", F.col("latency_band").alias("band"))
 
 
 def server_errors_stat(counts: DataFrame) -> DataFrame:
+    """Server error count stat with its band."""
     return stats(counts).select("server_errors", F.col("server_error_band").alias("band"))
 
 
@@ -132,34 +136,42 @@ def daily_traffic(counts: DataFrame) -> DataFrame:
 # Panels over raw rows and a time range (both ends included).
 
 def panel_error_rate(logs: DataFrame, start, end) -> DataFrame:
+    """Error percentage over ``start <= timestamp <= end``, with its band."""
     return error_rate_stat(counted(time_range(logs, start, end)))
 
 
 def panel_total_requests(logs: DataFrame, start, end) -> DataFrame:
+    """Number of requests in the range."""
     return total_requests_stat(counted(time_range(logs, start, end)))
 
 
 def panel_avg_latency(logs: DataFrame, start, end) -> DataFrame:
+    """Mean latency in the range (whole ms), with its band."""
     return avg_latency_stat(counted(time_range(logs, start, end)))
 
 
 def panel_server_errors(logs: DataFrame, start, end) -> DataFrame:
+    """Server errors in the range, with its band."""
     return server_errors_stat(counted(time_range(logs, start, end)))
 
 
 def panel_hourly_error_rate(logs: DataFrame, start, end) -> DataFrame:
+    """Error percentage per clock hour with traffic in the range."""
     return hourly_error_rate(counted(time_range(logs, start, end)))
 
 
 def panel_endpoint_latency(logs: DataFrame, start, end) -> DataFrame:
+    """Mean latency per endpoint in the range, slowest first, with bands."""
     return endpoint_latency_table(counted(time_range(logs, start, end)))
 
 
 def panel_error_types(logs: DataFrame, start, end) -> DataFrame:
+    """Each (error type, status) in the range as a share of its errors."""
     return error_type_table(counted(time_range(logs, start, end)))
 
 
 def panel_daily_traffic(logs: DataFrame, start, end) -> DataFrame:
+    """Requests, server and client errors per calendar day in the range."""
     return daily_traffic(counted(time_range(logs, start, end)))
 
 

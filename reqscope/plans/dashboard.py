@@ -19,34 +19,42 @@ def _logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def panel_error_rate(spark, tables_dir, start=RANGE_START, end=RANGE_END) -> DataFrame:
+    """Error percentage over the range, with its health colour."""
     return dashboard.panel_error_rate(_logs(spark, tables_dir), start, end)
 
 
 def panel_total_requests(spark, tables_dir, start=RANGE_START, end=RANGE_END) -> DataFrame:
+    """Number of requests in the range."""
     return dashboard.panel_total_requests(_logs(spark, tables_dir), start, end)
 
 
 def panel_avg_latency(spark, tables_dir, start=RANGE_START, end=RANGE_END) -> DataFrame:
+    """Mean latency over the range (whole ms), with its health colour."""
     return dashboard.panel_avg_latency(_logs(spark, tables_dir), start, end)
 
 
 def panel_server_errors(spark, tables_dir, start=RANGE_START, end=RANGE_END) -> DataFrame:
+    """Server errors in the range, with its health colour."""
     return dashboard.panel_server_errors(_logs(spark, tables_dir), start, end)
 
 
 def panel_hourly_error_rate(spark, tables_dir, start=RANGE_START, end=RANGE_END) -> DataFrame:
+    """Error percentage per clock hour with traffic in the range."""
     return dashboard.panel_hourly_error_rate(_logs(spark, tables_dir), start, end)
 
 
 def panel_endpoint_latency(spark, tables_dir, start=RANGE_START, end=RANGE_END) -> DataFrame:
+    """Mean latency per endpoint in the range, slowest first, with colours."""
     return dashboard.panel_endpoint_latency(_logs(spark, tables_dir), start, end)
 
 
 def panel_error_types(spark, tables_dir, start=RANGE_START, end=RANGE_END) -> DataFrame:
+    """Each (error type, status) in the range as a share of the range's errors."""
     return dashboard.panel_error_types(_logs(spark, tables_dir), start, end)
 
 
 def panel_daily_traffic(spark, tables_dir, start=RANGE_START, end=RANGE_END) -> DataFrame:
+    """Requests, server errors and client errors per calendar day in the range."""
     return dashboard.panel_daily_traffic(_logs(spark, tables_dir), start, end)
 
 

@@ -16,61 +16,76 @@ def _logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def overall_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, errors and error percentage over the whole table (one row)."""
     return reports.overall_error_rate(_logs(spark, tables_dir))
 
 
 def endpoint_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per endpoint with any error: requests, errors and error percentage, worst first."""
     return reports.endpoint_error_rates(_logs(spark, tables_dir))
 
 
 def endpoint_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per endpoint: mean, maximum and exact p95/p99 latency, slowest p95 first."""
     return reports.endpoint_latency(_logs(spark, tables_dir))
 
 
 def hourly_error_spikes(spark: SparkSession, tables_dir: str, limit: int = 20) -> DataFrame:
+    """Clock hours whose error count stands out (mean + 1 or 2 sample sigma), top ``limit``."""
     return reports.hourly_error_spikes(_logs(spark, tables_dir), limit=limit)
 
 
 def recent_failures(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, lookback_seconds: int = 86400,
                     limit: int = 15) -> DataFrame:
+    """Most frequent failure kinds since ``as_of`` minus the look-back (no upper bound)."""
     return reports.recent_failures(_logs(spark, tables_dir), as_of, lookback_seconds, limit)
 
 
 def daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per calendar day: requests, server and client errors, mean latency."""
     return reports.daily_trend(_logs(spark, tables_dir))
 
 
 def slowest_requests(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """The ``n`` slowest requests of each endpoint, ranked."""
     return reports.slowest_requests(_logs(spark, tables_dir), n)
 
 
 def error_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each (error type, status) as a share of all errors, with first and latest time."""
     return reports.error_breakdown(_logs(spark, tables_dir))
 
 
 def hourly_endpoint_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per clock hour and endpoint: requests, mean, maximum, exact p95/p99."""
     return reports.hourly_endpoint_latency(_logs(spark, tables_dir))
 
 
 def daily_endpoint_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per calendar day and endpoint: requests, errors, error percentage."""
     return reports.daily_endpoint_error_rates(_logs(spark, tables_dir))
 
 
 def approx_endpoint_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per endpoint: exact count and sketch p95/p99 (rank error far below 1%)."""
     return reports.approx_endpoint_latency(_logs(spark, tables_dir))
 
 
 def approx_hourly_endpoint_p95(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per clock hour and endpoint: exact count and sketch p95."""
     return reports.approx_hourly_endpoint_p95(_logs(spark, tables_dir))
 
 
 def hourly_error_spikes_by_endpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per endpoint, the hours whose error count stands out against that endpoint's hours."""
     return reports.hourly_error_spikes_by_endpoint(_logs(spark, tables_dir))
 
 
 def label_error_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request's standard reason phrase by status."""
     return reports.label_error_types(_logs(spark, tables_dir))
 
 
 def normalized_endpoint_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error rates per path with near-duplicate spellings folded together."""
     return reports.normalized_endpoint_error_rates(_logs(spark, tables_dir))

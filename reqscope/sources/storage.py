@@ -30,6 +30,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system."""
     fs, p, _ = _fs(spark, path)
     return bool(fs.exists(p))
 

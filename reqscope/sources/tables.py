@@ -16,6 +16,7 @@ from reqscope.schema import REQUEST_COLUMNS
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of one table in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

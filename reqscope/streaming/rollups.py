@@ -70,6 +70,7 @@ def hourly_p95_stream(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
 
 def start_hourly_p95(stream: DataFrame, out_dir: str, checkpoint: str, lateness: str = LATENESS,
                      trigger: dict | None = None) -> StreamingQuery:
+    """Start the hourly p95 stream; each closed hour is written once, per batch id."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out_dir, batch_id)
 
@@ -82,4 +83,5 @@ def start_hourly_p95(stream: DataFrame, out_dir: str, checkpoint: str, lateness:
 
 
 def read_hourly_p95(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every hourly p95 row written so far."""
     return read_batches(spark, out_dir, P95_SCHEMA).drop("batch_id")
