@@ -129,6 +129,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The rows of ``docs``, all columns kept, less near copies.
+
+    Of each group the document with the smallest ``doc_id`` stays, and one row of it if it
+    is there repeatedly. A row without an id gets one from its text for the comparison.
+    """
+    row_id = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), row_id.alias("row_id"))
+    groups = near_duplicate_groups(docs.select(row_id.alias("doc_id"), "text"), shingle_words, max_bits)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_id")).distinct()
+    return rows.join(kept, "row_id").dropDuplicates(["row_id"]).select("row.*")
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group all documents whose fingerprints over four-word shingles differ in up to 4 bits."""
     return near_duplicate_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"))

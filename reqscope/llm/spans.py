@@ -37,13 +37,13 @@ class SpanHash:
     def __init__(self):
         self.up = self.down = np.ones(1, dtype=np.uint64)
 
-    def sums(self, values: np.ndarray) -> np.ndarray:
-        """Running sums over a sequence, one more than its length."""
+    def sums(self, values: np.ndarray, spread: bool = True) -> np.ndarray:
+        """Running sums over a sequence, one more than its length; ``spread`` mixes its values."""
         n = len(values) + 1
         if n > len(self.up):
             self.up, self.down = powers(_BASE, n), powers(_INVERSE, n)
         out = np.zeros(n, dtype=np.uint64)
-        np.cumsum(mixed(values) * self.up[: n - 1], out=out[1:])
+        np.cumsum((mixed(values) if spread else values) * self.up[: n - 1], out=out[1:])
         return out
 
     def of(self, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
