@@ -15,7 +15,7 @@ falls into short *stretches* of windows that share one marked place. Then:
 * the different stretches of the other marks are gathered by mark, each once with its
   count, and a suffix array over them tells which windows repeat;
 * marks with more than ``MAX_STRETCHES`` different stretches (around a passage that
-  very many documents share) would make a shard too large. Their windows are counted
+  very many documents share) would make a shard of over 2 MB. Their windows are counted
   one by one, by hash, which Spark spreads over all tasks.
 
 Texts are compared as UTF-8 bytes; null text counts as empty. A row that repeats a
@@ -39,7 +39,7 @@ from reqscope.llm.suffix_array import common_prefixes, suffix_array
 
 LENGTH = 200
 GRAM = 64
-MAX_STRETCHES = 256
+MAX_STRETCHES = 8192
 SHARD_BYTES = 250_000
 PART_BYTES = 2_000_000
 #: Never part of UTF-8, so no match runs from one stretch into the next.
