@@ -10,14 +10,21 @@ from pyspark.sql import SparkSession
 
 import reqscope
 
+#: Texts can be long, so fewer rows than Spark's default travel to Python at once.
+ROWS_PER_BATCH = 1000
+
 _sent: set[str] = set()
 
 
 def share_code(spark: SparkSession) -> None:
     """Send the library's modules to the executors, once per application.
 
-    Functions that run in tasks import it there, wherever the driver found it.
+    Functions that run in tasks import it there, wherever the driver found it. The
+    session's Arrow batches are also kept at ``ROWS_PER_BATCH`` rows or fewer.
     """
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(size)) <= ROWS_PER_BATCH:
+        spark.conf.set(size, str(ROWS_PER_BATCH))
     if spark.sparkContext.applicationId in _sent:
         return
     root = os.path.dirname(reqscope.__file__)

@@ -34,7 +34,7 @@ from reqscope.llm.spans import Lookup
 from reqscope.llm.words import in_parts, word_hashes
 
 TRAINING_ROWS = 30_000
-MAX_WORDS = 500_000
+MAX_WORDS = 200_000
 DISCOUNT = 0.75
 CALIBRATION_FOLD = 1
 TOXIC = 0.5
