@@ -38,8 +38,8 @@ from reqscope.llm.code import share_code
 from reqscope.llm.spans import Lookup, SpanHash, expand
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
-BATCH_CHARS = 2_000_000
-MAX_WORDS = 2_000_000
+BATCH_CHARS = 500_000
+MAX_WORDS = 1_000_000
 #: Longer words are cut one by one, as the joint steps take as long as the longest.
 LONG_WORD = 64
 

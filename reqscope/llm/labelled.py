@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 FOLDS = 5
 #: Classifiers learn from at most this many labelled documents, chosen by a hash.
-MAX_TRAINING_ROWS = 100_000
+MAX_TRAINING_ROWS = 50_000
 
 
 def fold(doc_id: str = "doc_id") -> Column:

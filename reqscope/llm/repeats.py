@@ -41,7 +41,7 @@ LENGTH = 200
 GRAM = 64
 MAX_STRETCHES = 8192
 SHARD_BYTES = 250_000
-PART_BYTES = 2_000_000
+PART_BYTES = 500_000
 #: Never part of UTF-8, so no match runs from one stretch into the next.
 _GAP = b"\xff"
 

@@ -22,7 +22,7 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return _HASH.of(_HASH.sums(points), begin, stop), np.searchsorted(ends, begin, side="right")
 
 
-def in_parts(texts: list[str], most: int = 2_000_000) -> list[list[str]]:
+def in_parts(texts: list[str], most: int = 500_000) -> list[list[str]]:
     """Cut a list of texts into lists of about ``most`` characters, each text whole."""
     parts, size = [[]], 0
     for text in texts:
