@@ -15,9 +15,9 @@ Large groups of near copies would meet in every variant and give all their
 pairs. Two steps avoid that without losing a link between groups:
 
 * Equal fingerprints are merged first, so exact copies cost nothing.
-* Every variant's members are first compared with its smallest one only, which
-  takes a grouped minimum, and the groups found so far are numbered. Only
-  members of one variant that are then still in different groups are compared.
+* Every variant's members are first compared with four of them only, which grouped
+  minima pick, and the groups found so far are numbered. Only members of one
+  variant that are then still in different groups are compared.
 
 No text: fingerprint zero. Null text counts as empty. Rows that repeat a
 ``doc_id`` are each fingerprinted.
@@ -94,12 +94,14 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     ``prints`` holds distinct ``bits``. Not every near pair is returned, but any
     two fingerprints joined by near pairs are joined by the returned ones.
     """
-    listed = variants(prints)
-    firsts = listed.groupBy("variant").agg(F.min("bits").alias("first"), F.max("bits").alias("last"))
-    shared = saved(firsts.where(F.col("first") < F.col("last")), "simhash-variants")
+    # Few bytes make many variants, so the work is dealt out whatever the size.
+    listed = variants(prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    shuffled = F.xxhash64("bits")
+    hubs = F.array(F.min("bits"), F.max("bits"), F.min_by("bits", shuffled), F.max_by("bits", shuffled))
+    shared = saved(listed.groupBy("variant").agg(hubs.alias("hubs")).where(F.col("hubs")[0] < F.col("hubs")[1]), "simhash-variants")
     members = saved(listed.join(shared, "variant"), "simhash-members")
-    stars = saved(members.where((F.col("bits") != F.col("first")) & near("bits", "first", max_bits)).select(
-        F.col("first").alias("a"), F.col("bits").alias("b")).distinct(), "simhash-stars")
+    pairs = members.select("bits", F.explode(F.array_distinct("hubs")).alias("hub")).where(F.col("bits") != F.col("hub"))
+    stars = saved(pairs.where(near("bits", "hub", max_bits)).select(F.col("hub").alias("a"), F.col("bits").alias("b")).distinct(), "simhash-stars")
     grouped = components(stars)
     labelled = members.select("variant", "bits").join(grouped.withColumnRenamed("node", "bits"), "bits", "left").select(
         "variant", "bits", F.coalesce("component", "bits").alias("group"))
