@@ -48,12 +48,19 @@ def short_decimal_text(x: Column) -> Column:
     return F.regexp_replace(_two_decimals_text(x), "(\\.[0-9])0$", "$1")
 
 
-def error_rate_message(rate: Column, errors: Column, total: Column, threshold: float) -> Column:
+def span_text(seconds: int) -> str:
+    """A look-back in words: 'hour', '15 minutes', '2 days', '90 seconds'."""
+    for size, unit in ((86400, "day"), (3600, "hour"), (60, "minute"), (1, "second")):
+        if seconds % size == 0:
+            return unit if seconds == size else f"{seconds // size} {unit}s"
+
+
+def error_rate_message(rate: Column, errors: Column, total: Column, threshold: float, lookback_seconds: int = 3600) -> Column:
     """'Error rate is {rate}% in the last hour ({errors}/{total} requests). Threshold: {threshold}%'."""
     return F.concat(
         F.lit("Error rate is "),
         short_decimal_text(rate),
-        F.lit("% in the last hour ("),
+        F.lit(f"% in the last {span_text(lookback_seconds)} ("),
         errors.cast("string"),
         F.lit("/"),
         total.cast("string"),
@@ -71,11 +78,11 @@ def p95_message_prefix(threshold: float) -> str:
     return f"Slow endpoints detected (P95 > {threshold}ms): "
 
 
-def server_errors_message(count: Column, threshold: float) -> Column:
+def server_errors_message(count: Column, threshold: float, lookback_seconds: int = 900) -> Column:
     """'{count} server errors (5xx) detected in the last 15 minutes. Threshold: {threshold}'."""
     return F.concat(
         count.cast("string"),
-        F.lit(f" server errors (5xx) detected in the last 15 minutes. Threshold: {threshold}"),
+        F.lit(f" server errors (5xx) detected in the last {span_text(lookback_seconds)}. Threshold: {threshold}"),
     )
 
 

@@ -66,13 +66,13 @@ def alert_error_rate(logs: DataFrame, as_of, lookback_seconds: int = 3600, thres
     agg = _window(logs, as_of, lookback_seconds).agg(
         F.count(F.lit(1)).alias("total"), F.count(F.when(is_error(), 1)).alias("errors")
     )
-    rate = txt.float_round2(F.col("errors") * F.lit(100.0) / F.col("total"))
+    rate = txt.float_round2(F.try_divide(F.col("errors") * F.lit(100.0), F.col("total")))
     fired = agg.select("*", rate.alias("rate")).where((F.col("total") > 0) & (F.col("rate") > F.lit(threshold)))
     return fired.select(
         ntz_literal(as_of).alias("evaluated_at"),
         F.lit(level).alias("level"),
         F.lit(txt.HIGH_ERROR_RATE).alias("rule"),
-        txt.error_rate_message(F.col("rate"), F.col("errors"), F.col("total"), threshold).alias("message"),
+        txt.error_rate_message(F.col("rate"), F.col("errors"), F.col("total"), threshold, lookback_seconds).alias("message"),
     )
 
 
@@ -102,7 +102,7 @@ def alert_server_errors(logs: DataFrame, as_of, lookback_seconds: int = 900, thr
         ntz_literal(as_of).alias("evaluated_at"),
         F.lit(level).alias("level"),
         F.lit(txt.SERVER_ERROR_SPIKE).alias("rule"),
-        txt.server_errors_message(F.col("count"), threshold).alias("message"),
+        txt.server_errors_message(F.col("count"), threshold, lookback_seconds).alias("message"),
     )
 
 

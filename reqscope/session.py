@@ -61,8 +61,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
     This is the session's checkpoint directory (``spark.checkpoint.dir``), which
-    a cluster points at shared storage. Only when none is configured, as in a
-    local test session, a fresh local folder is created and registered.
+    a cluster points at shared storage. Where none is configured, a local session
+    gets a fresh local folder; on a cluster that is an error, as executors don't
+    see each other's folders.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -70,6 +71,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if sc.master.split("[")[0] != "local":
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="reqscope-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")

@@ -23,7 +23,7 @@ def _options(url: str, properties: dict | None) -> dict:
     return opts
 
 
-def read_logs_from_database(spark: SparkSession, url: str, table: str = "app_logs", properties: dict | None = None,
+def read_logs_from_database(spark: SparkSession, url: str, table: str, properties: dict | None = None,
                             num_partitions: int | None = None) -> DataFrame:
     """The request table of a database, split on ``log_id`` for parallel reads."""
     opts = _options(url, properties)

@@ -156,3 +156,9 @@ def test_polling_interval_keeps_its_ticks(logs):
     every_five = rows(replay.alert_history(logs, every_minutes=5))
     assert every_five == [r for r in every_minute if r[0].minute % 5 == 0]
     assert every_five
+
+
+def test_messages_name_their_look_back():
+    from reqscope.functions.alert_text import span_text
+
+    assert [span_text(s) for s in (3600, 900, 86400, 7200, 60, 90)] == ["hour", "15 minutes", "day", "2 hours", "minute", "90 seconds"]

@@ -9,6 +9,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from reqscope.plans import ingest
 from reqscope.sources import log_files
@@ -184,3 +185,33 @@ def test_csv_files_read_back_as_numbered_lines(spark, sf001, tmp_path):
     # The whole load works on the files as it does on the lines table.
     table = rows(ingest.load_csv_files(spark, str(folder), table_path=str(tmp_path / "t"), run_dir=str(tmp_path / "r")))
     assert len(table) == len(rows(ingest.load_log_files(spark, sf001, table_path=str(tmp_path / "t2"), run_dir=str(tmp_path / "r2"))))
+
+
+# The lines below are deliberately damaged, made up for the tests.
+@pytest.mark.parametrize("line, fields", [
+    ('"/a"x,b', ["/ax", "b"]),
+    ('"a""b","c,d"', ['a"b', "c,d"]),
+    ('"open,b', ['"open', "b"]),
+    ('"",,"x"', ["", "", "x"]),
+    ('"' + "q" * 100_000 + '",z', ["q" * 100_000, "z"]),
+    ('"' + '""' * 50_000 + '"', ['"' * 50_000]),
+])
+def test_fields_of_damaged_and_long_lines(spark, line, fields):
+    from reqscope.sources.log_files import csv_fields
+
+    assert spark.createDataFrame([(line,)], "t string").select(csv_fields(F.col("t"))).first()[0] == fields
+
+
+def test_only_one_carriage_return_is_a_line_end(spark):
+    from reqscope.sources.log_files import parse_int, parse_timestamp, strip_carriage_return
+
+    text = spark.createDataFrame([("2025-03-01 00:00:00\r", "200\r", "x\r\r")], "t string, n string, l string")
+    assert tuple(text.select(parse_timestamp(F.col("t")), parse_int(F.col("n")), strip_carriage_return(F.col("l"))).first()) == (None, None, "x\r")
+
+
+def test_an_overlong_quoted_endpoint_is_one_violation(spark):
+    from reqscope.sources.log_files import split_fields, violation_rows, with_violations
+
+    lines = [("f", 1, "timestamp,endpoint,method,status_code,response_time_ms"), ("f", 2, '2025-03-01 00:00:00,"' + "e" * 100_000 + '",GET,200,5')]
+    found = violation_rows(with_violations(split_fields(spark.createDataFrame(lines, "file_name string, line_no long, line string"))))
+    assert [(r["column_name"], r["reason"]) for r in found.collect()] == [("endpoint", "too_long")]
