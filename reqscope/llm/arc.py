@@ -11,12 +11,13 @@ records that hold their HTTP headers only and refer to it. Spark finds them by g
 digests, so a payload that very many pages share is reduced before it travels.
 
 Identifiers follow from a record's content, so a task that runs again writes the same
-record. Archives are written to a fresh folder in the shared directory.
+record. Archives are written, compressed, to a fresh folder in the shared directory.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import uuid
@@ -150,12 +151,14 @@ def convert(archives: DataFrame, number_header: str, least_bytes: int = 0) -> st
     folder = new_run_dir(archives.sparkSession, "warc")
     written = joined.mapInArrow(write, "record binary").select(F.col("record").cast("string"))
     # Every line that Spark writes is a record, and its line end is the end of a record.
-    written.write.option("lineSep", RECORD_END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    written.write.option("lineSep", RECORD_END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder, compression="gzip")
     return folder
 
 
 def warc_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The headers and block of every WARC record, by declared lengths."""
+    """The headers and block of every WARC record, by declared lengths; gzip is undone first."""
+    if archive.startswith(b"\x1f\x8b"):
+        archive = gzip.decompress(archive)
     at = 0
     while at < len(archive):
         end = archive.index(b"\r\n\r\n", at)
