@@ -11,9 +11,9 @@ equal marks, and neighbouring windows mostly find theirs in the same place, so t
 falls into short *stretches* of windows that share one marked place. Then:
 
 * a mark that occurs once has no repeated window and is done;
-* where all stretches of a mark are equal, all their windows are repeated;
-* the different stretches of the other marks are gathered by mark, each once with its
-  count, and a suffix array over them tells which windows repeat;
+* stretches that are equal to another one are repeated as a whole;
+* the different stretches of a mark are gathered, each once with its count, and a suffix
+  array over them tells which windows of those that occur once repeat in others;
 * marks with more than ``MAX_STRETCHES`` different stretches (around a passage that
   very many documents share) would make a shard of over 2 MB. Their windows are counted
   one by one, by hash, which Spark spreads over all tasks.
@@ -155,25 +155,30 @@ def repeated_windows(texts: list[bytes], windows: np.ndarray, counts: np.ndarray
     return stretch, begin - offset, end - offset
 
 
-FOUND = "mark long, content long, first int, last int"
+FOUND = "place long, start int, end int"
 
 
-def _found(mark: np.ndarray, content: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(mark), pa.array(content), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))],
-        ["mark", "content", "first", "last"])
+def _ranges(place: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(place), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))], ["place", "start", "end"])
 
 
 def sorted_shards(cuts: DataFrame) -> DataFrame:
-    """Repeated windows of ``mark, content, times, windows, bytes`` by suffix arrays."""
+    """Byte ranges that repeat in the stretches that occur once, by suffix arrays.
+
+    ``cuts`` has ``mark, times, place, start, windows, bytes``.
+    """
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
 
         def shard() -> pa.RecordBatch:
-            mark, content, times, windows, texts = zip(*rows)
-            which, first, last = repeated_windows(list(texts), np.array(windows), np.array(times))
-            return _found(np.array(mark)[which], np.array(content)[which], first, last)
+            _, times, place, start, windows, texts = zip(*rows)
+            counts = np.array(times)
+            which, first, last = repeated_windows(list(texts), np.array(windows), counts)
+            once = counts[which] == 1
+            which, first, last = which[once], first[once], last[once]
+            begin = np.array(start)[which]
+            return _ranges(np.array(place)[which], begin + first, begin + last + LENGTH - 1)
 
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
@@ -181,7 +186,7 @@ def sorted_shards(cuts: DataFrame) -> DataFrame:
                     yield shard()
                     rows, size = [], 0
                 rows.append(row)
-                size += len(row[4])
+                size += len(row[5])
         if rows:
             yield shard()
 
@@ -189,26 +194,26 @@ def sorted_shards(cuts: DataFrame) -> DataFrame:
 
 
 def counted_windows(cuts: DataFrame) -> DataFrame:
-    """Repeated windows of the same rows, counted one by one."""
+    """The same ranges of the same rows, found by counting windows one by one."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(4).to_pylist()
-            windows = batch.column(3).to_numpy().astype(np.int64)
+            texts = batch.column(5).to_pylist()
+            windows = batch.column(4).to_numpy().astype(np.int64)
             for a in range(0, len(texts), 1000):
                 some, sizes = texts[a : a + 1000], windows[a : a + 1000]
                 data = np.frombuffer(b"".join(some), dtype=np.uint8)
                 lengths = np.array([len(t) for t in some])
                 places, which = expand(np.cumsum(lengths) - lengths, sizes)
-                first = expand(np.zeros(len(some), dtype=np.int64), sizes)[0]
+                start = expand(batch.column(3).to_numpy()[a : a + 1000].astype(np.int64), sizes)[0]
                 hashes = _HASH.of(_HASH.sums(data), places, places + LENGTH).view(np.int64)
                 columns = [batch.column(i).to_numpy()[a + which] for i in range(3)]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(first.astype(np.int32)), pa.array(hashes)],
-                                                 ["mark", "content", "times", "first", "window"])
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(start.astype(np.int32)), pa.array(hashes)],
+                                                 ["mark", "times", "place", "start", "window"])
 
-    each = saved(cuts.mapInArrow(split, "mark long, content long, times long, first int, window long"), "repeats-windows")
+    each = saved(cuts.mapInArrow(split, "mark long, times long, place long, start int, window long"), "repeats-windows")
     often = each.groupBy("mark", "window").agg(F.sum("times").alias("total")).where("total > 1").drop("total")
-    return each.join(often, ["mark", "window"]).select("mark", "content", "first", (F.col("first") + 1).alias("last"))
+    return each.where("times = 1").join(often, ["mark", "window"]).select("place", "start", (F.col("start") + LENGTH).alias("end"))
 
 
 def place_of(row: str = "doc_id") -> Column:
@@ -233,27 +238,27 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     differing = saved(differing, "repeats-differing")
     many = differing.groupBy("mark").agg(F.count("*").alias("kinds")).where(F.col("kinds") > MAX_STRETCHES).select("mark", F.lit(True).alias("many"))
     wanted = differing.join(many, "mark", "left").select(F.col("one.place").alias("place"), F.struct(
-        "mark", "content", "times", "one.start", "one.windows", F.coalesce("many", F.lit(False)).alias("many")).alias("cut"))
+        "mark", "times", "one.start", "one.windows", F.coalesce("many", F.lit(False)).alias("many")).alias("cut"))
     by_place = wanted.groupBy("place").agg(F.collect_list("cut").alias("cuts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, cuts in zip(batch.column(0), batch.column(1)):
+            for place, text, cuts in zip(*batch.columns):
                 data = text.as_buffer()
-                parts = cuts.values.flatten()
-                start, windows = parts[3].to_numpy(), parts[4].to_numpy()
-                texts = [data[a : a + w + LENGTH - 1].to_pybytes() for a, w in zip(start.tolist(), windows.tolist())]
-                yield pa.RecordBatch.from_arrays([*parts[:3], parts[4], pa.array(texts, pa.binary()), parts[5]],
-                                                 ["mark", "content", "times", "windows", "bytes", "many"])
-
-    cuts = saved(rows.join(by_place, "place").select("text", "cuts").mapInArrow(
-        cut, "mark long, content long, times long, windows int, bytes binary, many boolean"), "repeats-cuts")
-    found = sorted_shards(cuts.where("not many").drop("many")).union(counted_windows(cuts.where("many").drop("many")))
-    ranges = found.groupBy("mark", "content").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
-    some = stretch.where("not same").join(ranges, ["mark", "content"]).select("place", "start", F.explode("ranges").alias("r")).select(
-        "place", (F.col("start") + F.col("r.first")).alias("start"), (F.col("start") + F.col("r.last") + LENGTH - 1).alias("end"))
-    whole = stretch.where("same").select("place", "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("end"))
-    return whole.union(some).groupBy("place").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+                mark, times, start, windows, many = cuts.values.flatten()
+                texts = [data[a : a + w + LENGTH - 1].to_pybytes() for a, w in zip(start.to_pylist(), windows.to_pylist())]
+                yield pa.RecordBatch.from_arrays(
+                    [mark, times, pa.array([place.as_py()] * len(texts), pa.int64()), start, windows, pa.array(texts, pa.binary()), many],
+                    ["mark", "times", "place", "start", "windows", "bytes", "many"])
+
+    # Rows that repeat a document share a place and are cut twice; their stretches repeat anyway.
+    cuts = saved(rows.join(by_place, "place").select("place", "text", "cuts").mapInArrow(
+        cut, "mark long, times long, place long, start int, windows int, bytes binary, many boolean"), "repeats-cuts")
+    some = sorted_shards(cuts.where("not many").drop("many")).union(counted_windows(cuts.where("many").drop("many")))
+    often = differing.where("times > 1").select("mark", "content")
+    whole = stretch.where("same").union(stretch.where("not same").join(often, ["mark", "content"], "left_semi").select(stretch.columns))
+    spans = whole.select("place", "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("end"))
+    return spans.union(some).groupBy("place").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def merged(spans: list[dict] | None) -> list[tuple[int, int]]:
