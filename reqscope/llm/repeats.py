@@ -230,7 +230,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     rows = docs.select(place_of().alias("place"), "text")
     every = saved(marked_stretches(rows), "repeats-stretches")
     marks = every.groupBy("mark").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
-    shared = marks.where("n > 1").select("mark", (F.col("low") == F.col("high")).alias("same"))
+    # Written first, as Spark splits a very common mark only in a join of plain shuffles.
+    shared = saved(marks.where("n > 1").select("mark", (F.col("low") == F.col("high")).alias("same")), "repeats-marks")
     stretch = saved(every.join(shared, "mark"), "repeats-shared")
 
     differing = stretch.where("not same").groupBy("mark", "content").agg(
