@@ -101,6 +101,16 @@ def test_every_minute_replay_equals_single_moment_rules(spark, logs):
     assert [r[1:] for r in at_poll] == at_noon
 
 
+def test_far_off_dates_leave_other_alerts_alone(spark, logs):
+    far = _req(spark, [(f"{day} 23:59:30", "/far", 500, 9000) for day in ("0001-01-01", "2014-01-01", "9999-12-31")])
+    expected = rows(replay.alert_history(logs))
+    got = rows(replay.alert_history(logs.union(far)))
+    assert [r for r in got if r[0].year == 2024] == expected
+    assert {r[0].year for r in got} == {1, 2014, 2024}
+    # One failed and slow request breaches two rules for the hour after it.
+    assert len([r for r in got if r[0].year == 2014]) == 120
+
+
 SQL_CHECKED = [
     "alert_error_rate",
     "alert_p95_latency",
