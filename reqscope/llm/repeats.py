@@ -45,6 +45,9 @@ PART_BYTES = 500_000
 #: Never part of UTF-8, so no match runs from one stretch into the next.
 _GAP = b"\xff"
 
+#: Kinds of spans: a stretch, one that occurs once (so it isn't repeated as a whole), a repeated range.
+STRETCH, ONCE, RANGE = 0, 1, 2
+
 _HASH = SpanHash()
 _WINDOWS = LENGTH - GRAM + 1
 _PLACE = np.uint64((1 << 28) - 1)
@@ -222,9 +225,9 @@ def place_of(row: str = "doc_id") -> Column:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``place, spans``: the byte ranges of each document that repeat; others are absent.
+    """``place, spans``: what :func:`merged` turns into the repeated ranges of each document.
 
-    ``docs`` has ``doc_id, text``. Ranges (``start``, ``end``) may overlap.
+    ``docs`` has ``doc_id, text``. Documents without shared marks are absent.
     """
     share_code(docs.sparkSession)
     rows = docs.select(place_of().alias("place"), "text")
@@ -256,16 +259,19 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     cuts = saved(rows.join(by_place, "place").select("place", "text", "cuts").mapInArrow(
         cut, "mark long, times long, place long, start int, windows int, bytes binary, many boolean"), "repeats-cuts")
     some = sorted_shards(cuts.where("not many").drop("many")).union(counted_windows(cuts.where("many").drop("many")))
-    often = differing.where("times > 1").select("mark", "content")
-    whole = stretch.where("same").union(stretch.where("not same").join(often, ["mark", "content"], "left_semi").select(stretch.columns))
-    spans = whole.select("place", "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("end"))
-    return spans.union(some).groupBy("place").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    # Each document gets all its stretches of shared marks and leaves out those that occur once.
+    spans = stretch.select("place", "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("end"), F.lit(STRETCH).alias("kind"))
+    once = differing.where("times = 1").select("one.place", "one.start", F.lit(0).alias("end"), F.lit(ONCE).alias("kind"))
+    return spans.union(once).union(some.withColumn("kind", F.lit(RANGE))).groupBy("place").agg(
+        F.collect_list(F.struct("start", "end", "kind")).alias("spans"))
 
 
 def merged(spans: list[dict] | None) -> list[tuple[int, int]]:
-    """Join ranges that overlap or touch."""
+    """The byte ranges that repeat, joined where they overlap or touch."""
+    once = {s["start"] for s in spans or [] if s["kind"] == ONCE}
+    repeated = [(s["start"], s["end"]) for s in spans or [] if s["kind"] == RANGE or s["kind"] == STRETCH and s["start"] not in once]
     out: list[list[int]] = []
-    for start, end in sorted((s["start"], s["end"]) for s in spans or []):
+    for start, end in sorted(repeated):
         if out and start <= out[-1][1]:
             out[-1][1] = max(out[-1][1], end)
         else:
