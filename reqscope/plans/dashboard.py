@@ -88,7 +88,7 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str, start=RANGE_START, e
         "stats": dashboard.stats(counts),
     }
     for name, df in datasets.items():
-        df.coalesce(1).write.mode("errorifexists").parquet(f"{out}/{name}")
+        (df.coalesce(1) if name == "stats" else df).write.mode("errorifexists").parquet(f"{out}/{name}")
     return spark.read.parquet(f"{out}/stats").select(
         "total_requests", "error_rate", "error_rate_band", "avg_response_ms", "latency_band", "server_errors",
         "server_error_band"
@@ -106,7 +106,7 @@ def rollup_backfill_hourly(spark: SparkSession, tables_dir: str, out_dir: str |
     (
         rollup(logs, "hour")
         .withColumn("bucket_date", F.to_date("bucket_start"))
-        .repartition("bucket_date")
+        .repartitionByRange("bucket_date", "bucket_start", "endpoint")
         .write.mode("errorifexists")
         .partitionBy("bucket_date")
         .parquet(out)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reqscope.operators import reports
+from reqscope.operators import activity, reports
 from reqscope.plans.defaults import AS_OF
-from reqscope.session import ensure_utc
+from reqscope.session import ensure_utc, new_run_dir
 from reqscope.sources.tables import request_log
 
 
@@ -89,3 +89,42 @@ def label_error_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 def normalized_endpoint_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error rates per path with near-duplicate spellings folded together."""
     return reports.normalized_endpoint_error_rates(_logs(spark, tables_dir))
+
+
+def error_incident_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of error-spike hours with their length, reach and worst endpoint."""
+    return activity.error_incident_report(_logs(spark, tables_dir))
+
+
+def weekly_endpoint_changes(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Every endpoint's traffic, error rate and p95 against the week before."""
+    return activity.weekly_endpoint_changes(_logs(spark, tables_dir), as_of)
+
+
+def user_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Each user's visits, with their errors and whether they ended in one."""
+    return activity.user_sessions(_logs(spark, tables_dir), gap_seconds)
+
+
+def publish_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of: str = AS_OF) -> DataFrame:
+    """Write the eight standard reports to ``out_dir`` and list them with their row counts.
+
+    All of them read the files that the table had when the job began.
+    """
+    logs = _logs(spark, tables_dir)
+    out = out_dir or new_run_dir(spark, "reports")
+    datasets = {
+        "overall_error_rate": reports.overall_error_rate(logs),
+        "endpoint_error_rates": reports.endpoint_error_rates(logs),
+        "endpoint_latency": reports.endpoint_latency(logs),
+        "hourly_error_spikes": reports.hourly_error_spikes(logs),
+        "recent_failures": reports.recent_failures(logs, as_of),
+        "daily_trend": reports.daily_trend(logs),
+        "slowest_requests": reports.slowest_requests(logs),
+        "error_breakdown": reports.error_breakdown(logs),
+    }
+    written = []
+    for position, (name, report) in enumerate(datasets.items(), start=1):
+        report.write.mode("errorifexists").parquet(f"{out}/{name}")
+        written.append((position, name, spark.read.schema(report.schema).parquet(f"{out}/{name}").count()))
+    return spark.createDataFrame(written, "position int, report string, row_count bigint")

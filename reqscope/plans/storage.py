@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reqscope.operators.activity import without_repeated_requests
 from reqscope.operators.ids import dense_ids
 from reqscope.plans.defaults import RANGE_END, RANGE_START
 from reqscope.schema import REQUEST_COLUMNS
@@ -41,6 +42,18 @@ def cluster_log_table(spark: SparkSession, tables_dir: str, table_path: str | No
     return read_request_log(spark, target).select(*REQUEST_COLUMNS, "log_date")
 
 
+def remove_repeated_requests(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Write the table with one row per set of repeated requests and return it.
+
+    ``copies`` says how many rows a request had. The cleaned table replaces the one at
+    ``table_path`` only after a complete write.
+    """
+    target = table_path or f"{new_run_dir(spark, 'cleaned')}/request_log"
+    cleaned = without_repeated_requests(_logs(spark, tables_dir)).withColumn("log_date", F.to_date("timestamp"))
+    write_day_partitioned(cleaned.repartitionByRange("log_date", "timestamp", "log_id"), target, ["timestamp", "log_id"])
+    return spark.read.schema(cleaned.schema).parquet(target).select(*REQUEST_COLUMNS, "copies")
+
+
 def renumber_log_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense ids 1..N by time then old id; the old id is kept as ``source_log_id``."""
     logs = _logs(spark, tables_dir).withColumn("source_log_id", F.col("log_id"))

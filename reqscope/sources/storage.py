@@ -3,7 +3,8 @@
 Writes go to a staging folder next to the target. Only after the write has
 completed is the target replaced: the previous version is moved aside to a
 ``.previous-<run>`` folder (kept; it is not this run's to delete) and the
-staging folder is renamed into place. A stopped run leaves the target as it
+staging folder is renamed into place; if that fails, the previous version
+returns. A run stopped during the write leaves the target as it
 was, and a rerun writes a fresh staging folder.
 """
 
@@ -43,7 +44,13 @@ def replace_with(spark: SparkSession, staging: str, target: str, run_id: str) ->
         previous = f"{target}.previous-{run_id}"
         if not fs.rename(target_path, jvm.org.apache.hadoop.fs.Path(previous)):
             raise OSError(f"could not move {target} aside")
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target_path):
+    moved = False
+    try:
+        moved = fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target_path)
+    finally:
+        if previous and not moved:
+            fs.rename(jvm.org.apache.hadoop.fs.Path(previous), target_path)
+    if not moved:
         raise OSError(f"could not move {staging} to {target}")
     return previous
 
