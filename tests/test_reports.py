@@ -166,6 +166,22 @@ def test_approx_percentiles_within_rank_error(spark, sf001):
         assert p95 <= p99
 
 
+def test_approx_hourly_percentile_within_rank_error(spark, sf001):
+    from collections import defaultdict
+
+    from reqscope.sources.tables import request_log
+
+    logs = request_log(spark, sf001)
+    groups = defaultdict(list)
+    for time, endpoint, latency in logs.select("timestamp", "endpoint", "response_time_ms").collect():
+        groups[time.replace(minute=0, second=0, microsecond=0), endpoint].append(latency)
+    out = rows(reports.approx_hourly_endpoint_p95(logs))
+    assert len(out) == len(groups)
+    for hour, endpoint, n, p95 in out:
+        assert n == len(groups[hour, endpoint])
+        assert _rank_ok(groups[hour, endpoint], 0.95, p95)
+
+
 def test_normalized_endpoint(spark):
     from pyspark.sql import functions as F
 
