@@ -15,14 +15,21 @@ def fold(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("long").cast("string").cast("binary")) % FOLDS
 
 
+def usable_labels(labels: DataFrame, label: str) -> DataFrame:
+    """``doc_id, label, fold`` outside fold 0, one row per id.
+
+    Rows without an id or a label of 0 or 1 are left out.
+    """
+    usable = labels.where(F.col(label).isin(0, 1)).select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label"))
+    return usable.dropDuplicates(["doc_id"]).withColumn("fold", fold()).where("fold != 0")
+
+
 def training_documents(docs: DataFrame, labels: DataFrame, label: str, most: int = MAX_TRAINING_ROWS) -> DataFrame:
     """``text, label, fold`` of labelled documents outside fold 0.
 
-    Rows without an id or a label of 0 or 1 are left out. The labels are at most
-    ``most`` rows, so they are broadcast and the texts stay where they are.
+    The labels are at most ``most`` rows, so they are broadcast and the texts stay
+    where they are.
     """
-    chosen = labels.where(F.col(label).isin(0, 1)).select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label"))
-    chosen = chosen.dropDuplicates(["doc_id"]).withColumn("fold", fold()).where("fold != 0")
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    chosen = usable_labels(labels, label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     return texts.join(F.broadcast(chosen), "doc_id").select("text", "label", "fold")

@@ -11,10 +11,11 @@ log-likelihood, normalised by length, and by the word that differs most, as a lo
 text may hold few abusive words. A logistic curve, fitted on a fold that the models
 have not seen, turns both numbers into a probability.
 
-The models learn from at most ``TRAINING_ROWS`` labelled documents, counted by
-Spark, and keep the ``MAX_WORDS`` words with the most contexts; this bounds what is
-broadcast. Scoring is a column expression without a shuffle. Null text counts as
-empty; a text without words gets the score of a text that tells nothing.
+Spark counts the contexts over all labelled documents, and every word counts, however
+rare. What the ``COMMON_WORDS`` most frequent words add is sent to every executor; the
+other words of a text are joined with theirs, so frequent words stay out of that join. A
+word that no labelled document has tells nothing. Null text counts as empty; a text
+without words gets the score of a text that tells nothing.
 """
 
 from __future__ import annotations
@@ -22,28 +23,28 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from reqscope.llm.code import share_code
 from reqscope.llm.components import saved
-from reqscope.llm.labelled import fold, training_documents
+from reqscope.llm.labelled import fold, usable_labels
 from reqscope.llm.spans import Lookup
 from reqscope.llm.words import in_parts, word_hashes
 
-TRAINING_ROWS = 30_000
-MAX_WORDS = 200_000
+COMMON_WORDS = 200_000
 DISCOUNT = 0.75
 CALIBRATION_FOLD = 1
 TOXIC = 0.5
 
 
 def word_contexts(rows: DataFrame) -> DataFrame:
-    """``word, toxic, ordinary``: after how many different words each word stands, by class.
+    """``word, toxic, ordinary, times``: after how many different words each word stands, by class.
 
-    ``rows`` has ``text, label``. Words are hashes; a text's start counts as a word.
+    ``times`` is how often it occurs. ``rows`` has ``text, label``. Words are hashes; a
+    text's start counts as a word.
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,33 +59,86 @@ def word_contexts(rows: DataFrame) -> DataFrame:
                 done += len(texts)
 
     seen = rows.select("text", "label").mapInArrow(pairs, "word long, before long, label int")
-    kinds = seen.groupBy("word", "before").agg(F.max("label").alias("toxic"), F.max(1 - F.col("label")).alias("ordinary"))
-    return kinds.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    kinds = seen.groupBy("word", "before").agg(F.max("label").alias("toxic"), F.max(1 - F.col("label")).alias("ordinary"), F.count("*").alias("times"))
+    return kinds.groupBy("word").agg(*(F.sum(n).alias(n) for n in ("toxic", "ordinary", "times")))
 
 
-class ToxicityModel:
-    """What each word adds to the toxic side, and the curve from there to a probability."""
+class CommonWords:
+    """The gains of the words that occur most, for adding them up over texts."""
 
     def __init__(self, words: np.ndarray, gains: np.ndarray):
         self.gains = np.append(gains, 0.0)
         self.lookup = Lookup(4 * max(1, len(words)))
         self.lookup.add(words, np.arange(len(words)))
-        self.centre, self.spread, self.weights = np.zeros(2), np.ones(2), np.array([-2.0, 0.0, 0.0])
 
-    def differences(self, texts: list[str]) -> np.ndarray:
-        """Toxic less ordinary log-likelihood of each text: per word, and of its highest word."""
-        out, done = np.zeros((len(texts), 2)), 0
+    def add_up(self, texts: list[str]) -> list[pa.Array]:
+        """Of each text: its number of words, the common ones' sum and highest gain, and the other words."""
+        sizes, sums, most = np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts)), np.full(len(texts), -np.inf)
+        rare, rare_sizes, done = [], np.zeros(len(texts), dtype=np.int64), 0
         for part in in_parts(texts):
             words, owner = word_hashes(part)
-            if len(words):
-                gains = self.gains[self.lookup.get(words)]
-                sizes = np.bincount(owner, minlength=len(part))
-                has = np.flatnonzero(sizes)
-                first = (np.cumsum(sizes) - sizes)[has]
-                out[done + has, 0] = np.add.reduceat(gains, first) / sizes[has]
-                out[done + has, 1] = np.maximum.reduceat(gains, first)
+            at = self.lookup.get(words)
+            known, here = at >= 0, slice(done, done + len(part))
+            sizes[here] = np.bincount(owner, minlength=len(part))
+            sums[here] = np.bincount(owner[known], self.gains[at[known]], minlength=len(part))
+            np.maximum.at(most[here], owner[known], self.gains[at[known]])
+            rare.append(words[~known].view(np.int64))
+            rare_sizes[here] = np.bincount(owner[~known], minlength=len(part))
             done += len(part)
-        return out
+        offsets = np.concatenate(([0], np.cumsum(rare_sizes))).astype(np.int32)
+        others = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rare)))
+        return [pa.array(sizes), pa.array(sums), pa.array(most, mask=np.isneginf(most)), others]
+
+
+def log_likelihood(name: str, total: int, kinds: int, shared: Column) -> Column:
+    """A class's log-likelihood of a word by its discounted contexts and the shared counts."""
+    total = float(max(1, total))
+    rest = DISCOUNT * kinds / total if kinds else 1.0
+    return F.log(F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) / total + rest * shared)
+
+
+class ToxicityModel:
+    """What each word adds to the toxic side, and the curve from there to a probability.
+
+    ``contexts`` is the result of :func:`word_contexts`, saved.
+    """
+
+    def __init__(self, contexts: DataFrame):
+        names = "toxic", "ordinary"
+        sums = contexts.agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names), *(F.count_if(F.col(n) > 0).alias(f"{n}_words") for n in names)).first()
+        shared = (F.col("toxic") + F.col("ordinary")) / float(max(1, sums["toxic"] + sums["ordinary"]))
+        toxic, ordinary = (log_likelihood(n, sums[n], sums[f"{n}_words"], shared) for n in names)
+        gains = contexts.select("word", "times", (toxic - ordinary).alias("gain"))
+        by_times = contexts.groupBy("times").count().toPandas().sort_values("times", ascending=False)
+        often = by_times["times"][by_times["count"].cumsum() <= COMMON_WORDS]
+        least = int(often.min()) if len(often) else 1 << 62
+        common = gains.where(F.col("times") >= least).select("word", "gain").toPandas()
+        self.common = contexts.sparkSession.sparkContext.broadcast(
+            CommonWords(common["word"].to_numpy(dtype=np.int64).view(np.uint64), common["gain"].to_numpy(dtype=np.float64)))
+        self.rare = gains.where(F.col("times") < least).select("word", "gain")
+        self.centre, self.spread, self.weights = np.zeros(2), np.ones(2), np.array([-2.0, 0.0, 0.0])
+
+    def differences(self, rows: DataFrame) -> DataFrame:
+        """Every row with ``mean`` and ``most`` in place of ``text``.
+
+        They are the toxic less the ordinary log-likelihood per word, and of the highest word.
+        """
+        common, kept = self.common, [c for c in rows.columns if c != "text"]
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sums = common.value.add_up(batch.column(0).to_pylist())
+                yield pa.RecordBatch.from_arrays([*batch.columns[1:], *sums], ["row", *kept, "size", "sum", "most", "others"])
+
+        numbered = rows.select("text", F.monotonically_increasing_id().alias("row"), *kept)
+        schema = StructType(numbered.schema.fields[1:]).add("size", "long").add("sum", "double").add("most", "double").add("others", ArrayType(LongType()))
+        parts = saved(numbered.mapInArrow(add_up, schema), "toxicity-parts")
+        gain = F.coalesce("gain", F.lit(0.0))
+        others = parts.select("row", F.explode("others").alias("word")).join(self.rare, "word", "left").groupBy("row").agg(
+            F.sum(gain).alias("other_sum"), F.max(gain).alias("other_most"))
+        mean = (F.col("sum") + F.coalesce("other_sum", F.lit(0.0))) / F.greatest("size", F.lit(1))
+        return parts.join(others, "row", "left").select(
+            *kept, mean.alias("mean"), F.coalesce(F.greatest("most", "other_most"), F.lit(0.0)).alias("most"))
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> None:
         """Fit the logistic curve by Newton's method."""
@@ -98,58 +152,47 @@ class ToxicityModel:
             w = w + np.linalg.solve((z.T * (p * (1 - p))) @ z + 0.1 * np.eye(3), z.T @ (y - p) - 0.1 * w)
         self.weights = w
 
-    def scores(self, texts: list[str]) -> np.ndarray:
-        z = (self.differences(texts) - self.centre) / self.spread
-        return 1 / (1 + np.exp(-np.clip(self.weights[0] + z @ self.weights[1:], -30, 30)))
+    def score(self) -> Column:
+        """The probability of ``mean`` and ``most``."""
+        z = F.lit(float(self.weights[0]))
+        for name, centre, spread, weight in zip(("mean", "most"), self.centre, self.spread, self.weights[1:]):
+            z = z + (F.col(name) - float(centre)) / float(spread) * float(weight)
+        return 1 / (1 + F.exp(-z))
 
 
-def log_likelihoods(contexts: np.ndarray, total: float, kinds: float, shared: np.ndarray) -> np.ndarray:
-    """A class's log-likelihood of words by their discounted contexts and the shared counts."""
-    total = max(total, 1.0)
-    rest = DISCOUNT * kinds / total if kinds else 1.0
-    return np.log(np.maximum(contexts - DISCOUNT, 0) / total + rest * shared)
+def plain_text() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn to tell ``labels.toxic`` 1 from 0, leaving out the held-out fold."""
     share_code(docs.sparkSession)
-    rows = training_documents(docs, labels, "toxic", TRAINING_ROWS)
-    contexts = saved(word_contexts(rows.where(F.col("fold") != CALIBRATION_FOLD)), "toxicity-contexts")
-    sums = contexts.agg(
-        F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum("ordinary"), F.lit(0)),
-        F.count_if(F.col("toxic") > 0), F.count_if(F.col("ordinary") > 0)).first()
-    most = F.col("toxic") + F.col("ordinary")
-    known = contexts.where(most > 1).orderBy(most.desc(), "word").limit(MAX_WORDS).toPandas()
-    shared = (known["toxic"] + known["ordinary"]).to_numpy(dtype=np.float64) / max(1, sums[0] + sums[1])
-    toxic, ordinary = (log_likelihoods(known[name].to_numpy(dtype=np.float64), sums[i], sums[i + 2], shared) for i, name in enumerate(("toxic", "ordinary")))
-    model = ToxicityModel(known["word"].to_numpy(dtype=np.int64).view(np.uint64), toxic - ordinary)
-
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-    differences = F.pandas_udf(lambda t: pd.Series(list(sent.value.differences(t.tolist()))), "array<double>")
-    unseen = rows.where(F.col("fold") == CALIBRATION_FOLD).select("label", differences("text").alias("x")).toPandas()
-    if len(unseen):
-        model.fit(np.stack(unseen["x"].to_numpy()), unseen["label"].to_numpy(dtype=np.float64))
+    known = usable_labels(labels, "toxic")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), plain_text()).join(known, "doc_id")
+    model = ToxicityModel(saved(word_contexts(rows.where(F.col("fold") != CALIBRATION_FOLD)), "toxicity-contexts"))
+    found = model.differences(rows.where(F.col("fold") == CALIBRATION_FOLD).select("text", "label")).toPandas()
+    model.fit(found[["mean", "most"]].to_numpy(dtype=np.float64), found["label"].to_numpy(dtype=np.float64))
     return model
 
 
-def toxicity_score(spark: SparkSession, model: ToxicityModel, text: str = "text") -> Column:
-    """The probability that a text is toxic, as a column."""
-    sent = spark.sparkContext.broadcast(model)
-
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(sent.value.scores(texts.tolist()))
-
-    return score(F.coalesce(F.col(text).cast("string"), F.lit("")))
-
-
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, held_out, score, predicted`` of every row."""
-    score = toxicity_score(docs.sparkSession, train_toxicity(docs, labels))
-    scored = docs.select(F.col("doc_id").cast("long").alias("doc_id"), (fold() == 0).alias("held_out"), score.alias("score"))
+    model = train_toxicity(docs, labels)
+    found = model.differences(docs.select(F.col("doc_id").cast("long").alias("doc_id"), plain_text()))
+    scored = found.select("doc_id", (fold() == 0).alias("held_out"), model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs``, all columns kept, whose text is not found toxic."""
+    model = train_toxicity(docs, labels)
+    digest = F.md5(plain_text().cast("binary"))
+    found = model.differences(docs.select(plain_text(), digest.alias("digest")))
+    # Saved, so that Spark knows how few they are and leaves the documents in place.
+    toxic = saved(found.where(model.score() >= TOXIC).select("digest").distinct(), "toxicity-found")
+    return docs.join(toxic, digest == toxic["digest"], "left_anti")
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document's toxicity with models learnt from the labelled ones."""
     return score_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), spark.read.parquet(f"{tables_dir}/labels.parquet"))

@@ -155,6 +155,29 @@ def test_toxicity_of_unseen_documents(spark):
     assert toxicity.score_documents(docs, labels.limit(0)).where("predicted = 1").count() == 0
 
 
+@pytest.mark.parametrize("common", [0, 20, toxicity.COMMON_WORDS])
+def test_words_seen_once_tell_apart(spark, monkeypatch, common):
+    monkeypatch.setattr(toxicity, "COMMON_WORDS", common)
+    # "zzrude" stands for an abusive word; it occurs in one labelled text only.
+    rows = [("the day was zzrude", 1), ("the day was long", 0), ("a long day was the end", 0)]
+    contexts = toxicity.word_contexts(spark.createDataFrame(rows, "text string, label int"))
+    texts = spark.createDataFrame([(1, "zzrude"), (2, "end"), (3, "neverseen"), (4, ""), (5, "zzrude neverseen")], DOCS)
+    found = {r.doc_id: (r["mean"], r["most"]) for r in toxicity.ToxicityModel(contexts).differences(texts).collect()}
+    assert found[1][0] == found[1][1] > 0 > found[2][0]
+    assert found[3] == found[4] == (0, 0)
+    assert found[5] == (found[1][0] / 2, found[1][1])
+
+
+def test_toxic_documents_are_dropped(spark):
+    # "zzrude" stands for an abusive word.
+    docs, labels = labelled(spark, lambda r: f"{words(r, 60)} zzrude {words(r, 60)}", lambda r: words(r, 120), "toxic")
+    docs = docs.withColumn("extra", F.lit(1))
+    kept = toxicity.without_toxic(docs, labels)
+    assert kept.columns == docs.columns
+    fine = toxicity.score_documents(docs, labels).where("predicted = 0")
+    assert sorted(r.doc_id or -1 for r in kept.collect()) == sorted(r.doc_id or -1 for r in fine.collect())
+
+
 def test_fingerprints_add_up():
     rng = random.Random(7)
     parts = [words(rng, 9) + "." for _ in range(60)]
