@@ -30,8 +30,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reqscope.llm.code import share_code
 from reqscope.llm.components import components, saved
@@ -61,17 +62,19 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(most, bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, bits``: the fingerprint of every row's whole text."""
+def fingerprints(rows: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """Every row with ``bits``, the fingerprint of its whole text, in place of ``text``."""
 
-    share_code(docs.sparkSession)
+    share_code(rows.sparkSession)
+    kept = [c for c in rows.columns if c != "text"]
 
     def batchwise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = [fingerprint(t.as_py() or "", shingle_words) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.int64())], ["doc_id", "bits"])
+            bits = [fingerprint(t.as_py() or "", shingle_words) for t in batch.column(len(kept))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(bits, pa.int64())], [*kept, "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(batchwise, "doc_id long, bits long")
+    schema = StructType(rows.select(*kept).schema.fields).add("bits", "long")
+    return rows.select(*kept, F.col("text").cast("string")).mapInArrow(batchwise, schema)
 
 
 def variants(prints: DataFrame, segments: tuple[int, ...] = SEGMENTS) -> DataFrame:
@@ -114,17 +117,22 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return stars.union(bridges.distinct())
 
 
+def linked_prints(prints: DataFrame, order: Column, max_bits: int) -> DataFrame:
+    """``bits, smallest, component``: each fingerprint, its rows' smallest ``order``, and its group."""
+    distinct = prints.groupBy("bits").agg(F.min(order).alias("smallest"))
+    grouped = components(saved(links(distinct.select("bits"), max_bits), "simhash-links"))
+    return distinct.join(grouped.withColumnRenamed("node", "bits"), "bits", "left").withColumn(
+        "component", F.coalesce("component", "bits"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id, fingerprint, component_id`` of every row.
 
     ``component_id`` is the smallest ``doc_id`` among all documents that links
     connect with this one, itself included.
     """
-    prints = saved(fingerprints(docs, shingle_words), "simhash-prints")
-    distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("smallest"))
-    grouped = components(saved(links(distinct.select("bits"), max_bits), "simhash-links"))
-    named = distinct.join(grouped.withColumnRenamed("node", "bits"), "bits", "left").withColumn(
-        "component", F.coalesce("component", "bits"))
+    prints = saved(fingerprints(docs.select(F.col("doc_id").cast("long"), "text"), shingle_words), "simhash-prints")
+    named = linked_prints(prints, F.col("doc_id"), max_bits)
     smallest = named.groupBy("component").agg(F.min("smallest").alias("component_id"))
     by_print = named.join(smallest, "component").select("bits", "component_id")
     return prints.join(by_print, "bits").select(
@@ -135,13 +143,16 @@ def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits:
     """The rows of ``docs``, all columns kept, less near copies.
 
     Of each group the document with the smallest ``doc_id`` stays, and one row of it if it
-    is there repeatedly. A row without an id gets one from its text for the comparison.
+    is there repeatedly. Rows are told apart by id and text together, so different texts
+    that share an id are different documents. Rows without an id come last.
     """
-    row_id = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), row_id.alias("row_id"))
-    groups = near_duplicate_groups(docs.select(row_id.alias("doc_id"), "text"), shingle_words, max_bits)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_id")).distinct()
-    return rows.join(kept, "row_id").dropDuplicates(["row_id"]).select("row.*")
+    doc_id = F.col("doc_id").cast("long")
+    row_id = F.xxhash64(doc_id, "text").alias("row_id")
+    prints = saved(fingerprints(docs.select(doc_id.alias("doc_id"), row_id, "text"), shingle_words), "simhash-prints")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id")
+    kept = linked_prints(prints, order, max_bits).groupBy("component").agg(F.min("smallest").alias("first"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), row_id)
+    return rows.join(kept.select("first.row_id"), "row_id").dropDuplicates(["row_id"]).select("row.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -82,6 +82,14 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_different_texts_that_share_an_id_stay(spark):
+    rng = random.Random(9)
+    texts = [words(rng, 50) for _ in range(5)]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[1]), (42, texts[2]), (None, texts[3]), (None, texts[4]), (None, None)]
+    kept = simhash.one_per_group(spark.createDataFrame(rows, DOCS))
+    assert Counter(tuple(r) for r in kept.collect()) == Counter(set(rows))
+
+
 def test_suffix_array_and_prefixes_equal_brute_force():
     rng = np.random.default_rng(0)
     for letters in (1, 2, 3, 256) * 60:
