@@ -12,7 +12,8 @@ again. Running that loop for every word is slow, so this encoder guesses first:
 
 Texts are cut into words, and words looked up, with array operations over about
 ``BATCH_CHARS`` characters at a time. Words repeat, so their ids are kept in a
-table per Python worker, keyed by a 64-bit hash and emptied when it is full.
+table per Python worker, keyed by a 64-bit hash and emptied when it is full. A text
+with more words than the table holds gets a larger one.
 
 :func:`encode_documents` and :func:`decode_documents` apply this to DataFrames.
 They give the ids of the ``tokenizers`` library for the same vocabulary file
@@ -138,9 +139,9 @@ class Vocabulary:
         self.tokens.add(self.hash.of(self.hash.sums(flat), starts, ends), np.fromiter(self.guesses.values(), dtype=np.int64))
         self.forget()
 
-    def forget(self) -> None:
-        """Empty the table of known words."""
-        self.words = Lookup(MAX_WORDS * 2)
+    def forget(self, room: int = 0) -> None:
+        """Empty the table of known words; it then has room for ``room`` words or more."""
+        self.words = Lookup(max(MAX_WORDS, room) * 2)
         self.word_at, self.word_size = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
         self.word_ids = np.empty(0, dtype=np.uint32)
 
@@ -297,8 +298,8 @@ class Vocabulary:
         if (new := np.flatnonzero(known < 0)).size:
             fresh, first = np.unique(hashes[new], return_index=True)
             if len(self.word_at) + len(fresh) > MAX_WORDS:
-                self.forget()
                 fresh, new = np.unique(hashes, return_index=True)
+                self.forget(len(fresh))
                 first = np.arange(len(new))
             at = new[first]
             self.learn([joined[a:b].encode() for a, b in zip(begin[at].tolist(), stop[at].tolist())], fresh)

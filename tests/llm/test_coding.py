@@ -36,6 +36,13 @@ def test_a_full_word_table_is_emptied(monkeypatch):
     assert [coder.decode(i.tolist()) for t in texts for i in coder.encode([t])] == texts
 
 
+def test_one_text_may_have_more_words_than_the_table(monkeypatch):
+    monkeypatch.setattr(bpe, "MAX_WORDS", 50)
+    coder = bpe.Vocabulary(bpe.vocabulary_text())
+    text = " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(600))
+    assert [coder.decode(i.tolist()) for i in coder.encode([text, "a b", text])] == [text, "a b", text]
+
+
 def test_documents_are_encoded_and_decoded(spark):
     docs = spark.createDataFrame([(1, "one two", "x"), (1, "one two", "x"), (None, None, None), (3, "", "")], "doc_id long, text string, ids string")
     encoded = bpe.encode_documents(docs)
