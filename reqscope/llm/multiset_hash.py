@@ -2,9 +2,9 @@
 
 A text falls into paragraphs (lines, cut further after punctuation). Each paragraph
 hashes to ``WIDTH`` components of +1 or -1, and a fingerprint is their sum, component by
-component, modulo 2**16. So the order of paragraphs doesn't matter, and one that is
-inserted or deleted is added to or subtracted from the old fingerprint
-(:func:`changed`). Equal texts have equal fingerprints.
+component, in 32 bits, which no text is long enough to exceed. So the order of
+paragraphs doesn't matter, and one that is inserted or deleted is added to or subtracted
+from the old fingerprint (:func:`changed`). Equal texts have equal fingerprints.
 
 Sums of such vectors also keep an angle: the cosine between two fingerprints
 estimates which share of their paragraphs is the same, within about 0.06.
@@ -41,10 +41,10 @@ def paragraphs(text: str) -> list[str]:
 def sums(pieces: list[str]) -> np.ndarray:
     """The fingerprint of some paragraphs."""
     if not pieces:
-        return np.zeros(WIDTH, dtype=np.uint16)
+        return np.zeros(WIDTH, dtype=np.uint32)
     raw = b"".join([hashlib.blake2b(p.encode(), digest_size=WIDTH // 8).digest() for p in pieces])
     bits = np.unpackbits(np.frombuffer(raw, dtype=np.uint8).reshape(-1, WIDTH // 8), axis=1)
-    return (2 * bits.sum(axis=0, dtype=np.int64) - len(pieces)).astype(np.uint16)
+    return (2 * bits.sum(axis=0, dtype=np.int64) - len(pieces)).astype(np.uint32)
 
 
 def changed(fingerprint: np.ndarray, added: list[str] = (), removed: list[str] = ()) -> np.ndarray:
@@ -56,13 +56,13 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """How alike two fingerprints are, from 0 to 1; 1 if they are equal."""
     if (a == b).all():
         return 1.0
-    x, y = a.view(np.int16).astype(np.float64), b.view(np.int16).astype(np.float64)
+    x, y = a.view(np.int32).astype(np.float64), b.view(np.int32).astype(np.float64)
     size = np.sqrt((x @ x) * (y @ y))
     return float(min(1.0, max(0.0, x @ y / size))) if size else 0.0
 
 
 def written(fingerprint: np.ndarray) -> str:
-    return base64.b64encode(fingerprint.astype("<u2").tobytes()).decode()
+    return base64.b64encode(fingerprint.astype("<u4").tobytes()).decode()
 
 
 def with_next(docs: DataFrame) -> DataFrame:

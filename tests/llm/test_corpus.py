@@ -196,6 +196,12 @@ def test_fingerprints_add_up():
     assert multiset_hash.likeness(whole, multiset_hash.sums([words(rng, 9) for _ in range(60)])) < 0.3
 
 
+def test_fingerprints_of_very_repetitive_texts():
+    many, fewer = (multiset_hash.sums(["ok."] * n) for n in (40_000, 30_000))
+    assert multiset_hash.likeness(many, fewer) > 0.99
+    assert multiset_hash.sums(["ok."] * 65_536).any()
+
+
 @pytest.mark.parametrize("rows_per_range", [2, 1000])
 def test_edits_take_from_the_next_document(spark, monkeypatch, rows_per_range):
     monkeypatch.setattr(multiset_hash, "ROWS_PER_RANGE", rows_per_range)
