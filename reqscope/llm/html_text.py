@@ -2,7 +2,7 @@
 
 A page is read as a row of blocks: the text between tags that start a new paragraph.
 Parts that are never article text (scripts, menus, forms, ...) are left out by their
-tag or by the words in their class or id. The rest is classified in two passes:
+tag or by a class, id or role that names such a part. The rest is classified in two passes:
 
 1. A block with many links is boilerplate. A long one with enough stop words is
    article text; stop words show running text, which lists of terms lack.
@@ -48,7 +48,16 @@ RAW = ("script", "style", "textarea", "title")
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements inside a line of text; all others start a new block.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr img br".split())
-#: Words in a class, id or role that name a part of the page outside the article.
+#: Elements whose end tag may be missing, and the elements whose start then ends them.
+_ROWS = frozenset("tr tbody thead tfoot".split())
+ENDED_BY = {
+    "p": _ROWS | frozenset("""address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form
+h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table td th ul""".split()),
+    "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]),
+    "td": _ROWS | {"td", "th"}, "th": _ROWS | {"td", "th"}, "tr": _ROWS,
+    "thead": _ROWS - {"tr"}, "tbody": _ROWS - {"tr"}, "tfoot": _ROWS - {"tr"},
+}
+#: A class, id or role made up of these words only names a part of the page outside the article.
 PARTS = frozenset("""
 ad ads advert advertisement advertising banner sponsored sponsor promo promotion cookie cookies consent gdpr notice
 sidebar menu nav navbar navigation breadcrumb breadcrumbs footer masthead toolbar comment comments reply replies disqus
@@ -65,17 +74,39 @@ _WORD = re.compile(r"[^\W\d_]+")
 def names_other_part(attributes: str) -> bool:
     """Whether an element's class, id or role names a part outside the article."""
     for m in _NAMES.finditer(attributes):
-        if not PARTS.isdisjoint(re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())):
-            return True
+        for name in (m[1] or m[2] or m[3] or "").lower().split():
+            if PARTS.issuperset(re.split(r"[_-]+", name.strip("_-"))):
+                return True
     return False
 
 
+def still_open(opened: list[str], tag: str, closes: bool) -> bool:
+    """Follow a tag inside the element ``opened[0]``; false if the tag stands after that element.
+
+    ``opened`` holds the elements open inside it too. It is empty once the element has ended.
+    """
+    if closes:
+        if tag in opened:
+            del opened[len(opened) - 1 - opened[::-1].index(tag) :]
+        elif opened[0] in ENDED_BY and tag not in INLINE and tag != "p":
+            # The end of an element around it.
+            opened.clear()
+            return False
+        return True
+    while opened and tag in ENDED_BY.get(opened[-1], ()):
+        opened.pop()
+    if opened and tag not in EMPTY and (tag not in INLINE or tag == opened[0]):
+        opened.append(tag)
+    return bool(opened)
+
+
 def blocks(page: str) -> list[tuple[str, int]]:
     """Each block's text, and how many of its characters are links."""
     found: list[tuple[str, int]] = []
     parts: list[str] = []
     linked: list[str] = []
-    left_out, depth, in_link, at = "", 0, False, 0
+    left_out: list[str] = []
+    in_link, at = False, 0
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -97,10 +128,7 @@ def blocks(page: str) -> list[tuple[str, int]]:
         if not tag:
             continue
         closes, attributes = bool(m[2] or m[5]), m[4] or m[7] or ""
-        if left_out:
-            if tag == left_out and not attributes.endswith("/"):
-                depth += -1 if closes else 1
-                left_out = left_out if depth else ""
+        if left_out and (attributes.endswith("/") or still_open(left_out, tag, closes)):
             continue
         if tag == "br":
             add(" ")
@@ -110,7 +138,7 @@ def blocks(page: str) -> list[tuple[str, int]]:
             end_block()
             in_link = False
         if not closes and tag not in EMPTY and tag not in ("html", "body", "main", "article") and (tag in LEFT_OUT or names_other_part(attributes)):
-            left_out, depth = tag, 1
+            left_out = [tag]
     add(page[at:])
     end_block()
     return found

@@ -101,6 +101,18 @@ def test_odd_pages(page, text):
     assert html_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div class='content has-sidebar'><p>a</p></div>", "a"),
+    ("<div class='wide sidebar'><div>x</div>y</div><p>a", "a"),
+    ("<p class='ad'>x <b>y</b><p>a<p>b", "a\nb"),
+    ("<div><p class='ad'>x</div>a", "a"),
+    ("<ul><li class='ad'>x<ul><li>y<li>z</ul>x<li>a</ul>b", "a\nb"),
+    ("<table><tr><td class='ad'><p>x<td>a<tr><td>b</table>", "a\nb"),
+])
+def test_only_the_named_part_is_left_out(page, text):
+    assert html_text.main_text(page) == text
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a</p>", 0), (1, "u", "<p>a</p>", 0), (None, None, None, None)], "page_id long, url string, html string, text int")
     assert sorted((r.text, r.n_chars) for r in html_text.extract_pages(pages).collect()) == [("", 0), ("a", 1), ("a", 1)]
