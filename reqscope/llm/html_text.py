@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -64,9 +65,15 @@ sidebar menu nav navbar navigation breadcrumb breadcrumbs footer masthead toolba
 share sharing social related recommended newsletter subscribe signup login popup modal overlay contentinfo complementary
 """.split())
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S | re.I)
+_OTHER = r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|"
+_QUOTED = r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|"""
+_PLAIN = r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*)>"
+#: A tag ends at the first ``>`` outside quotes, or at the first of all where its quotes don't match.
+_TOKEN = re.compile(_OTHER + _QUOTED + _PLAIN, re.S | re.I)
+#: The same without regard to quotes, for what follows on a page with very many unmatched ones.
+_TOKEN_UNQUOTED = re.compile(_OTHER + "(?!)" + _QUOTED + _PLAIN, re.S | re.I)
+MAX_UNMATCHED = 50
+_ENDED = re.compile(r"<!--.*-->|<(script|style|textarea|title)\b.*</\1\s*>|<(?!!--|(?:script|style|textarea|title)\b).*", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -80,6 +87,15 @@ def names_other_part(attributes: str) -> bool:
     return False
 
 
+def tokens(page: str) -> Iterator[re.Match]:
+    """The tags, comments and scripts of a page, in time that grows with its length."""
+    at, end, unmatched = 0, page.rfind(">") + 1, 0
+    while token := (_TOKEN if unmatched < MAX_UNMATCHED else _TOKEN_UNQUOTED).search(page, at, end):
+        yield token
+        at = token.end()
+        unmatched += token[6] is not None
+
+
 def still_open(opened: list[str], tag: str, closes: bool) -> bool:
     """Follow a tag inside the element ``opened[0]``; false if the tag stands after that element.
 
@@ -121,7 +137,8 @@ def blocks(page: str) -> list[tuple[str, int]]:
             if in_link:
                 linked.append(text)
 
-    for m in _TOKEN.finditer(page):
+    m = None
+    for m in tokens(page):
         add(page[at : m.start()])
         at = m.end()
         tag = (m[3] or m[6] or "").lower()
@@ -139,7 +156,9 @@ def blocks(page: str) -> list[tuple[str, int]]:
             in_link = False
         if not closes and tag not in EMPTY and tag not in ("html", "body", "main", "article") and (tag in LEFT_OUT or names_other_part(attributes)):
             left_out = [tag]
-    add(page[at:])
+    # No tag ends in what follows the last ">"; a comment or script may go on in it, or start there.
+    if m is None or at <= page.rfind(">") or _ENDED.fullmatch(m[0]):
+        add(page[at:].split("<!--", 1)[0])
     end_block()
     return found
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -113,6 +114,22 @@ def test_only_the_named_part_is_left_out(page, text):
     assert html_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("piece", ["<a", "x <b ", "<b '>'", "<!-", "<p>", "<script", "&lt;<"])
+def test_damaged_pages_take_little_time(piece):
+    start = time.process_time()
+    html_text.main_text(piece * (1_000_000 // len(piece)))
+    html_text.main_text(piece * (1_000_000 // len(piece)) + ">")
+    assert time.process_time() - start < 4
+
+
+@pytest.mark.parametrize("page, text", [
+    ("a <!-- b > c", "a"), ("<p>a</p> b <!-- c", "a\nb"), ("<p>a<script>b > c", "a"), ("<p>a</p><script>x</script> b", "a\nb"),
+    ("a <b title='>b</b> c", "a b c"), ("a <b", "a <b"), ("<!-- a --> b", "b"), ("<!--> a", ""),
+])
+def test_unclosed_parts(page, text):
+    assert html_text.main_text(page) == text
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a</p>", 0), (1, "u", "<p>a</p>", 0), (None, None, None, None)], "page_id long, url string, html string, text int")
     assert sorted((r.text, r.n_chars) for r in html_text.extract_pages(pages).collect()) == [("", 0), ("a", 1), ("a", 1)]
