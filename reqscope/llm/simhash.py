@@ -5,17 +5,26 @@ hashes have it. Texts with few edits differ in few bits, so documents whose
 fingerprints differ in at most ``MAX_BITS`` bits are linked, and linked
 documents form groups.
 
-Links are found with deletion variants. A fingerprint is cut into three segments.
-Of two that differ in at most four bits, some segment differs in at most one bit;
-dropping that bit from it leaves the same *variant*. So each fingerprint is listed
-under each segment with each of its bits dropped in turn, 64 variants in all;
-equal variants are joined, and the distance is verified.
+Links are found with deletion variants. A fingerprint is cut into three segments. If two
+fingerprints differ in at most four bits, then either some segment is the same in both, or
+two segments differ in exactly one bit each. So a fingerprint is listed under two kinds of
+*variants*:
+
+* a segment with one of its bits dropped, for each bit in turn, together with either half of
+  the next segment: of two segments with a changed bit each, one half stays the same;
+* a whole segment together with one of five parts of the other two, as four changed bits leave
+  one of five parts the same.
+
+That makes 143 variants of 29 bits and more. Equal variants are joined, and the distance is
+verified. Variants of unrelated fingerprints are rarely equal, so the join grows with the
+number of near copies, not with the square of the number of documents.
 
 Large groups of near copies would meet in every variant and give all their
 pairs. Two steps avoid that without losing a link between groups:
 
 * Equal fingerprints are merged first, so exact copies cost nothing.
-* Every variant's members are first compared with four of them only, which grouped
+* Variants with a single member are dropped before anything is joined. The members of the
+  others are first compared with four of them only, which grouped
   minima pick, and the groups found so far are numbered. Only members of one
   variant that are then still in different groups are compared.
 
@@ -77,14 +86,38 @@ def fingerprints(rows: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return rows.select(*kept, F.col("text").cast("string")).mapInArrow(batchwise, schema)
 
 
-def variants(prints: DataFrame, segments: tuple[int, ...] = SEGMENTS) -> DataFrame:
-    """Every row once per variant; ``variant`` joins its number and the bits it keeps."""
-    keys, at = [], 0
-    for size in segments:
-        part = F.shiftrightunsigned("bits", at).bitwiseAND(F.lit((1 << size) - 1))
-        keys += [F.shiftleft(part.bitwiseAND(F.lit(~(1 << b))), 6).bitwiseOR(F.lit(at + b)) for b in range(size)]
+def variant_keys(segments: tuple[int, ...] = SEGMENTS, max_bits: int = MAX_BITS) -> list[Column]:
+    """The variants of ``bits``: each joins its number and the bits it keeps."""
+    keys: list[Column] = []
+
+    def add(first: Column, second: Column, size: int) -> None:
+        keys.append(F.shiftleft(F.shiftleft(first, size).bitwiseOR(second), 8).bitwiseOR(F.lit(len(keys))))
+
+    at = 0
+    for i, size in enumerate(segments):
+        # The fingerprint turned so that this segment comes first and the next one follows.
+        turned = F.shiftrightunsigned("bits", at).bitwiseOR(F.shiftleft("bits", 64 - at)) if at else F.col("bits")
+
+        def part(start: int, end: int, turned: Column = turned) -> Column:
+            return F.shiftrightunsigned(turned, start).bitwiseAND(F.lit((1 << end - start) - 1))
+
+        following = segments[(i + 1) % len(segments)]
+        halves = (size, size + following // 2), (size + following // 2, size + following)
+        for bit in range(size):
+            for start, end in halves:
+                add(part(0, size).bitwiseAND(F.lit(~(1 << bit))), part(start, end), end - start)
+        cuts = [size + (64 - size) * j // (max_bits + 1) for j in range(max_bits + 2)]
+        for start, end in zip(cuts, cuts[1:]):
+            add(part(0, size), part(start, end), end - start)
         at += size
-    return prints.select("*", F.explode(F.array(*keys)).alias("variant"))
+    return keys
+
+
+def variants(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``bits, variant``: every fingerprint once per variant."""
+    if not 0 <= max_bits <= MAX_BITS:
+        raise ValueError(f"Variants find fingerprints that differ in up to {MAX_BITS} bits")
+    return prints.select("bits", F.explode(F.array(*variant_keys(max_bits=max_bits))).alias("variant"))
 
 
 def near(a: str, b: str, max_bits: int):
@@ -98,12 +131,14 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     two fingerprints joined by near pairs are joined by the returned ones.
     """
     # Few bytes make many variants, so the work is dealt out whatever the size.
-    listed = variants(prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    listed = variants(prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))), max_bits)
+    ends = listed.groupBy("variant").agg(F.min("bits").alias("low"), F.max("bits").alias("high"))
+    shared = saved(ends.where("low < high").select("variant"), "simhash-variants")
+    members = saved(listed.join(shared, "variant"), "simhash-members")
     shuffled = F.xxhash64("bits")
     hubs = F.array(F.min("bits"), F.max("bits"), F.min_by("bits", shuffled), F.max_by("bits", shuffled))
-    shared = saved(listed.groupBy("variant").agg(hubs.alias("hubs")).where(F.col("hubs")[0] < F.col("hubs")[1]), "simhash-variants")
-    members = saved(listed.join(shared, "variant"), "simhash-members")
-    pairs = members.select("bits", F.explode(F.array_distinct("hubs")).alias("hub")).where(F.col("bits") != F.col("hub"))
+    starred = members.join(members.groupBy("variant").agg(hubs.alias("hubs")), "variant")
+    pairs = starred.select("bits", F.explode(F.array_distinct("hubs")).alias("hub")).where(F.col("bits") != F.col("hub"))
     stars = saved(pairs.where(near("bits", "hub", max_bits)).select(F.col("hub").alias("a"), F.col("bits").alias("b")).distinct(), "simhash-stars")
     grouped = components(stars)
     labelled = members.select("variant", "bits").join(grouped.withColumnRenamed("node", "bits"), "bits", "left").select(

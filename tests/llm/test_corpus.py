@@ -42,6 +42,49 @@ def test_fingerprint_follows_its_definition():
     assert simhash.fingerprint(" \n") == 0
 
 
+def test_near_fingerprints_share_a_variant(spark):
+    rng = random.Random(12)
+    pairs = []
+    for n in range(1500):
+        a = b = rng.getrandbits(64)
+        for bit in rng.sample(range(64), n % 5):
+            b ^= 1 << bit
+        pairs.append(tuple(x - (1 << 64) if x >> 63 else x for x in (a, b)))
+    rows = spark.createDataFrame(pairs, "a long, b long")
+    keys = {side: {(r.bits, r.variant) for r in simhash.variants(rows.select(F.col(side).alias("bits"))).collect()} for side in "ab"}
+    listed = {side: {} for side in "ab"}
+    for side in "ab":
+        for bits, variant in keys[side]:
+            listed[side].setdefault(bits, set()).add(variant)
+    assert all(listed["a"][a] & listed["b"][b] for a, b in pairs)
+    assert len(listed["a"][pairs[0][0]]) == 143
+
+
+def test_component_ids_equal_a_search(spark):
+    rng = random.Random(13)
+    base = [words(rng, 300) for _ in range(6)]
+    docs = []
+    for i in range(120):
+        text = rng.choice(base).split()
+        for _ in range(rng.choice([0, 0, 1, 2, 5])):
+            text[rng.randrange(len(text))] = "changed"
+        docs.append((1000 - i, " ".join(text)))
+    docs += [(5, None), (3, ""), (2000, words(rng, 3)), (2001, "two words"), (2001, "two words")]
+    prints = {i: simhash.fingerprint(t or "") & (1 << 64) - 1 for i, t in docs}
+    group = {i: i for i in prints}
+    for _ in prints:
+        for a in prints:
+            for b in prints:
+                if (prints[a] ^ prints[b]).bit_count() <= 4:
+                    group[a] = group[b] = min(group[a], group[b])
+        if all(group[group[i]] == group[i] for i in group) and all(
+                group[a] == group[b] for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= 4):
+            break
+    found = simhash.near_duplicate_groups(spark.createDataFrame(docs, DOCS)).collect()
+    assert len(found) == len(docs)
+    assert {(r.doc_id, r.fingerprint, r.component_id) for r in found} == {(i, f"{p:016x}", group[i]) for i, p in prints.items()}
+
+
 def test_links_join_what_brute_force_joins(spark):
     rng = random.Random(2)
     prints = set()
