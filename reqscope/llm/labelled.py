@@ -18,10 +18,10 @@ def fold(doc_id: str = "doc_id") -> Column:
 def usable_labels(labels: DataFrame, label: str) -> DataFrame:
     """``doc_id, label, fold`` outside fold 0, one row per id.
 
-    Rows without an id or a label of 0 or 1 are left out.
+    Rows without an id or a label of 0 or 1 are left out. Of an id with both labels, 1 counts.
     """
-    usable = labels.where(F.col(label).isin(0, 1)).select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label"))
-    return usable.dropDuplicates(["doc_id"]).withColumn("fold", fold()).where("fold != 0")
+    usable = labels.where(F.col(label).isin(0, 1)).groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(F.col(label).cast("int")).alias("label"))
+    return usable.withColumn("fold", fold()).where("fold != 0")
 
 
 def training_documents(docs: DataFrame, labels: DataFrame, label: str, most: int = MAX_TRAINING_ROWS) -> DataFrame:

@@ -11,8 +11,8 @@ log-likelihood, normalised by length, and by the word that differs most, as a lo
 text may hold few abusive words. A logistic curve, fitted on a fold that the models
 have not seen, turns both numbers into a probability.
 
-Spark counts the contexts over all labelled documents, and every word counts, however
-rare. What the ``COMMON_WORDS`` most frequent words add is sent to every executor; the
+Spark counts the contexts over up to ``MAX_TRAINING_ROWS`` labelled documents, and every word
+of theirs counts, however rare. What the ``COMMON_WORDS`` most frequent words add is sent to every executor; the
 other words of a text are joined with theirs, so frequent words stay out of that join. A
 word that no labelled document has tells nothing. Null text counts as empty; a text
 without words gets the score of a text that tells nothing.
@@ -30,11 +30,11 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 
 from reqscope.llm.code import share_code
 from reqscope.llm.components import saved
-from reqscope.llm.labelled import fold, usable_labels
+from reqscope.llm.labelled import fold, training_documents
 from reqscope.llm.spans import Lookup
 from reqscope.llm.words import in_parts, word_hashes
 
-COMMON_WORDS = 200_000
+COMMON_WORDS = 1_000_000
 DISCOUNT = 0.75
 CALIBRATION_FOLD = 1
 TOXIC = 0.5
@@ -43,8 +43,8 @@ TOXIC = 0.5
 def word_contexts(rows: DataFrame) -> DataFrame:
     """``word, toxic, ordinary, times``: after how many different words each word stands, by class.
 
-    ``times`` is how often it occurs. ``rows`` has ``text, label``. Words are hashes; a
-    text's start counts as a word.
+    ``times`` is how often it occurs. ``rows`` has ``text, label``. Words are hashes, of which 32
+    bits tell the words before one word apart; a text's start counts as a word.
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,11 +54,11 @@ def word_contexts(rows: DataFrame) -> DataFrame:
                 words, owner = word_hashes(texts)
                 before = np.concatenate((np.zeros(1, dtype=np.uint64), words[:-1]))[: len(words)]
                 before[np.flatnonzero(np.diff(owner, prepend=-1))] = 0
-                columns = words.view(np.int64), before.view(np.int64), labels[done + owner]
+                columns = words.view(np.int64), before.astype(np.uint32).view(np.int32), labels[done + owner]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "before", "label"])
                 done += len(texts)
 
-    seen = rows.select("text", "label").mapInArrow(pairs, "word long, before long, label int")
+    seen = rows.select("text", "label").mapInArrow(pairs, "word long, before int, label int")
     kinds = seen.groupBy("word", "before").agg(F.max("label").alias("toxic"), F.max(1 - F.col("label")).alias("ordinary"), F.count("*").alias("times"))
     return kinds.groupBy("word").agg(*(F.sum(n).alias(n) for n in ("toxic", "ordinary", "times")))
 
@@ -167,8 +167,7 @@ def plain_text() -> Column:
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn to tell ``labels.toxic`` 1 from 0, leaving out the held-out fold."""
     share_code(docs.sparkSession)
-    known = usable_labels(labels, "toxic")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), plain_text()).join(known, "doc_id")
+    rows = training_documents(docs, labels, "toxic")
     model = ToxicityModel(saved(word_contexts(rows.where(F.col("fold") != CALIBRATION_FOLD)), "toxicity-contexts"))
     found = model.differences(rows.where(F.col("fold") == CALIBRATION_FOLD).select("text", "label")).toPandas()
     model.fit(found[["mean", "most"]].to_numpy(dtype=np.float64), found["label"].to_numpy(dtype=np.float64))
