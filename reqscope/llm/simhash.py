@@ -86,38 +86,44 @@ def fingerprints(rows: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return rows.select(*kept, F.col("text").cast("string")).mapInArrow(batchwise, schema)
 
 
-def variant_keys(segments: tuple[int, ...] = SEGMENTS, max_bits: int = MAX_BITS) -> list[Column]:
-    """The variants of ``bits``: each joins its number and the bits it keeps."""
-    keys: list[Column] = []
+def variant_keys(bits: np.ndarray, segments: tuple[int, ...] = SEGMENTS, max_bits: int = MAX_BITS) -> np.ndarray:
+    """The variants of each fingerprint, a row each: a variant joins its number and the bits it keeps."""
+    keys: list[np.ndarray] = []
 
-    def add(first: Column, second: Column, size: int) -> None:
-        keys.append(F.shiftleft(F.shiftleft(first, size).bitwiseOR(second), 8).bitwiseOR(F.lit(len(keys))))
+    def add(first: np.ndarray, start: int, end: int) -> None:
+        second = turned >> np.uint64(start) & np.uint64((1 << end - start) - 1)
+        keys.append((first << np.uint64(end - start) | second) << np.uint64(8) | np.uint64(len(keys)))
 
     at = 0
     for i, size in enumerate(segments):
         # The fingerprint turned so that this segment comes first and the next one follows.
-        turned = F.shiftrightunsigned("bits", at).bitwiseOR(F.shiftleft("bits", 64 - at)) if at else F.col("bits")
-
-        def part(start: int, end: int, turned: Column = turned) -> Column:
-            return F.shiftrightunsigned(turned, start).bitwiseAND(F.lit((1 << end - start) - 1))
-
+        turned = bits >> np.uint64(at) | bits << np.uint64(64 - at) if at else bits
+        whole = turned & np.uint64((1 << size) - 1)
         following = segments[(i + 1) % len(segments)]
-        halves = (size, size + following // 2), (size + following // 2, size + following)
         for bit in range(size):
-            for start, end in halves:
-                add(part(0, size).bitwiseAND(F.lit(~(1 << bit))), part(start, end), end - start)
+            dropped = whole & ~np.uint64(1 << bit)
+            add(dropped, size, size + following // 2)
+            add(dropped, size + following // 2, size + following)
         cuts = [size + (64 - size) * j // (max_bits + 1) for j in range(max_bits + 2)]
         for start, end in zip(cuts, cuts[1:]):
-            add(part(0, size), part(start, end), end - start)
+            add(whole, start, end)
         at += size
-    return keys
+    return np.stack(keys, axis=1)
 
 
 def variants(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """``bits, variant``: every fingerprint once per variant."""
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"Variants find fingerprints that differ in up to {MAX_BITS} bits")
-    return prints.select("bits", F.explode(F.array(*variant_keys(max_bits=max_bits))).alias("variant"))
+    share_code(prints.sparkSession)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = batch.column(0).to_numpy()
+            keys = variant_keys(bits.view(np.uint64), max_bits=max_bits)
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(bits, keys.shape[1])), pa.array(keys.ravel().view(np.int64))], ["bits", "variant"])
+
+    return prints.select("bits").mapInArrow(listed, "bits long, variant long")
 
 
 def near(a: str, b: str, max_bits: int):
@@ -134,7 +140,8 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     listed = variants(prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))), max_bits)
     ends = listed.groupBy("variant").agg(F.min("bits").alias("low"), F.max("bits").alias("high"))
     shared = saved(ends.where("low < high").select("variant"), "simhash-variants")
-    members = saved(listed.join(shared, "variant"), "simhash-members")
+    # The shared variants grow with the input, so they are never collected for a broadcast.
+    members = saved(listed.join(shared.hint("merge"), "variant"), "simhash-members")
     shuffled = F.xxhash64("bits")
     hubs = F.array(F.min("bits"), F.max("bits"), F.min_by("bits", shuffled), F.max_by("bits", shuffled))
     starred = members.join(members.groupBy("variant").agg(hubs.alias("hubs")), "variant")
