@@ -27,7 +27,7 @@ def has_user() -> Column:
 def error_incident_report(logs: DataFrame) -> DataFrame:
     """Runs of neighbouring clock hours with more errors than mean + 2 sample sigma.
 
-    Per incident: its first and last hour, requests, errors and error percentage, the
+    Per incident: the start of its first hour and the end of its last, requests, errors and error percentage, the
     number of users who met an error, and the endpoint with most errors (ties: first in
     code-point order). Mean and sigma are taken over all hours that have rows. Windows
     without a key run over one row per hour of the history.
@@ -42,7 +42,7 @@ def error_incident_report(logs: DataFrame) -> DataFrame:
     run = F.col("hour") - F.make_dt_interval(hours=F.row_number().over(Window.orderBy("hour")))
     hours = spikes.withColumn("_run", run).withColumn("started_at", F.min("hour").over(Window.partitionBy("_run")))
     incidents = hours.groupBy("started_at").agg(
-        F.max("hour").alias("ended_at"), F.count(F.lit(1)).alias("spike_hours"),
+        (F.max("hour") + F.make_dt_interval(hours=F.lit(1))).alias("ended_at"), F.count(F.lit(1)).alias("spike_hours"),
         F.sum("requests").alias("total_requests"), F.sum("errors").alias("errors"),
     )
     failed = logs.where(is_error()).select(hour_start("timestamp").alias("hour"), "endpoint", "user_id").join(

@@ -15,7 +15,7 @@ WITH h AS (
 ), users AS (
   SELECT started_at, COUNT(DISTINCT user_id) FILTER (user_id NOT IN ('', 'NaN')) AS n FROM failed GROUP BY started_at
 )
-SELECT started_at, MAX(hour) AS ended_at, COUNT(*) AS spike_hours, CAST(SUM(hours.n) AS BIGINT) AS total_requests,
+SELECT started_at, MAX(hour) + INTERVAL 1 HOUR AS ended_at, COUNT(*) AS spike_hours, CAST(SUM(hours.n) AS BIGINT) AS total_requests,
        CAST(SUM(e) AS BIGINT) AS errors,
        CAST((20000 * CAST(SUM(e) AS HUGEINT) + SUM(hours.n)) // (2 * SUM(hours.n)) AS DOUBLE) / 100 AS error_rate_pct,
        ANY_VALUE(users.n) AS affected_users,

@@ -14,7 +14,7 @@ from reqscope.schema import REQUEST_COLUMNS
 from reqscope.session import ensure_utc, new_run_dir
 from reqscope.sources import log_files
 from reqscope.sources.storage import write_day_partitioned
-from reqscope.sources.tables import read_table
+from reqscope.sources.tables import read_request_log, read_table
 
 log = logging.getLogger(__name__)
 
@@ -87,8 +87,8 @@ def load_lines(spark: SparkSession, lines: DataFrame, table_path: str | None = N
 
     Rejected files and their invalid rows go to ``run_dir/rejected``; the
     per-file summary to ``run_dir/summary``. Accepted rows are numbered 1..N
-    by time, file and line, written partitioned by day, and swapped in for the
-    table only after the write completes, so a rerun after a stop gives the
+    by time, file and line, written partitioned by day, and become the table's
+    new version only after the write completes, so a rerun after a stop gives the
     same table. Returns the loaded table.
     """
     run = run_dir or new_run_dir(spark, "load")
@@ -102,10 +102,9 @@ def load_lines(spark: SparkSession, lines: DataFrame, table_path: str | None = N
         f"{run}/rejected"
     )
     rows = log_files.valid_rows(checked).join(bounded_broadcast(accepted), "file_name")
-    write_day_partitioned(_numbered(rows).drop("file_name", "line_no"), target, ["log_id"])
-    table = spark.read.parquet(target)
-    log.info("loaded %d rows into %s; %d files rejected", table.count(), target, rejected.count())
-    return table.select(*REQUEST_COLUMNS)
+    loaded = write_day_partitioned(_numbered(rows).drop("file_name", "line_no"), target, ["log_id"])
+    log.info("loaded %d rows into %s; %d files rejected", loaded, target, rejected.count())
+    return read_request_log(spark, target).select(*REQUEST_COLUMNS)
 
 
 def reload_log_table(spark: SparkSession, tables_dir: str, table_path: str | None = None,
@@ -126,6 +125,5 @@ def reload_log_table(spark: SparkSession, tables_dir: str, table_path: str | Non
     if not bad.isEmpty():
         log.error("reload refused: %d invalid fields, listed in %s/violations", bad.count(), run)
         return spark.createDataFrame([], "loaded_rows bigint")
-    data_lines = lines.where(F.col("line_no") > 1).count()
-    write_day_partitioned(_numbered(log_files.valid_rows(checked)).drop("file_name", "line_no"), target, ["log_id"])
-    return spark.createDataFrame([(data_lines,)], "loaded_rows bigint")
+    loaded = write_day_partitioned(_numbered(log_files.valid_rows(checked)).drop("file_name", "line_no"), target, ["log_id"])
+    return spark.createDataFrame([(loaded,)], "loaded_rows bigint")

@@ -12,7 +12,7 @@ from reqscope.plans.defaults import RANGE_END, RANGE_START
 from reqscope.schema import REQUEST_COLUMNS
 from reqscope.session import ensure_utc, new_run_dir
 from reqscope.sources import csv_export
-from reqscope.sources.storage import write_day_partitioned
+from reqscope.sources.storage import current_version, write_day_partitioned
 from reqscope.sources.tables import read_request_log, request_log, time_range
 
 
@@ -51,7 +51,7 @@ def remove_repeated_requests(spark: SparkSession, tables_dir: str, table_path: s
     target = table_path or f"{new_run_dir(spark, 'cleaned')}/request_log"
     cleaned = without_repeated_requests(_logs(spark, tables_dir)).withColumn("log_date", F.to_date("timestamp"))
     write_day_partitioned(cleaned.repartitionByRange("log_date", "timestamp", "log_id"), target, ["timestamp", "log_id"])
-    return spark.read.schema(cleaned.schema).parquet(target).select(*REQUEST_COLUMNS, "copies")
+    return spark.read.schema(cleaned.schema).parquet(current_version(spark, target)).select(*REQUEST_COLUMNS, "copies")
 
 
 def renumber_log_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

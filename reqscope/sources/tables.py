@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reqscope.functions.metrics import ntz_literal
 from reqscope.schema import REQUEST_COLUMNS
+from reqscope.sources.storage import current_version
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -29,9 +30,9 @@ def read_request_log(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored request table (flat or day-partitioned) with its nine columns.
 
     A ``log_date`` partition column, when present, is kept so that range scans
-    can prune whole days.
+    can prune whole days. Of a table with versions the current one is read.
     """
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(current_version(spark, path))
     cols = list(REQUEST_COLUMNS)
     if "log_date" in df.columns:
         cols.append("log_date")

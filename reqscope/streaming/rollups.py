@@ -2,7 +2,8 @@
 
 The rollup keeps, per bucket, endpoint, status and error type, the request
 count and latency sum; in update mode every micro-batch emits the buckets it
-changed, and readers keep each key's latest row. Panels over whole buckets
+changed, and readers keep each key's latest row. Older batches are merged in levels
+(:mod:`reqscope.streaming.sinks`), so reads stay small as batches pile up. Panels over whole buckets
 follow by summing. Buckets older than the watermark are dropped from state, and
 rows for them are ignored.
 """
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reqscope.functions.percentiles import exact_percentile
 from reqscope.operators.rollups import ROLLUP_KEYS
-from reqscope.streaming.sinks import latest_per_key, read_batches, write_batch
+from reqscope.streaming.sinks import latest_per_key, read_batches, read_levels, write_batch, write_in_levels
 from reqscope.streaming.sources import EVENT_TIME, bucket_start, with_event_time
 
 LATENESS = "10 minutes"
@@ -39,12 +40,16 @@ def rollup_stream(stream: DataFrame, grain: str = "hour", lateness: str = LATENE
     return agg.select(bucket_start().alias("bucket_start"), "endpoint", "status_code", "error_type", "requests", "latency_sum")
 
 
+def _latest(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, ROLLUP_KEYS)
+
+
 def start_rollup(stream: DataFrame, out_dir: str, checkpoint: str, grain: str = "hour", lateness: str = LATENESS,
                  trigger: dict | None = None) -> StreamingQuery:
     """Keep the rollup current: changed buckets are written every trigger (30 s by default)."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_dir, batch_id)
+        write_in_levels(batch.withColumn("version", F.lit(batch_id).cast("long")), out_dir, batch_id, _latest)
 
     return (
         rollup_stream(stream, grain, lateness).writeStream.outputMode("update").foreachBatch(sink)
@@ -56,7 +61,7 @@ def start_rollup(stream: DataFrame, out_dir: str, checkpoint: str, grain: str =
 
 def read_rollup(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current rollup: each key's row from the latest batch that changed it."""
-    return latest_per_key(read_batches(spark, out_dir, ROLLUP_SCHEMA), ROLLUP_KEYS)
+    return read_levels(spark, out_dir, ROLLUP_SCHEMA + ", version bigint", _latest).drop("version")
 
 
 def hourly_p95_stream(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:

@@ -54,7 +54,7 @@ def test_incident_joins_neighbouring_hours(spark):
     quiet = [_log(h, f"{h:02}:00:00") for h in range(20)]
     loud = [_log(100 + i, f"{20 + i % 2}:30:00", "/b" if i % 4 < 2 else "/a", 500, "NaN" if i < 8 else "u") for i in range(20)]
     assert rows(activity.error_incident_report(frame(spark, golden.DDL, quiet + loud))) == [
-        (D(2024, 1, 1, 20), D(2024, 1, 1, 21), 2, 20, 20, 100.0, 1, "/a", 10)
+        (D(2024, 1, 1, 20), D(2024, 1, 1, 22), 2, 20, 20, 100.0, 1, "/a", 10)
     ]
 
 
