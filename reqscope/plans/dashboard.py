@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqscope.operators import dashboard
+from reqscope.operators.latency_counts import hourly_latency_counts, tail_latency_by_view
 from reqscope.operators.rollups import as_counted, rollup
 from reqscope.plans.defaults import RANGE_END, RANGE_START
 from reqscope.session import ensure_utc, new_run_dir
@@ -64,6 +65,18 @@ def panels_per_dashboard_view(spark: SparkSession, tables_dir: str) -> DataFrame
     return dashboard.panels_per_view(_logs(spark, tables_dir), views)
 
 
+def tail_latency_per_dashboard_view(spark: SparkSession, tables_dir: str, counts_dir: str | None = None) -> DataFrame:
+    """Exact p95 and p99 latency per endpoint of every recorded dashboard view.
+
+    Latency counts per hour and endpoint are written to ``counts_dir`` first; they answer the
+    whole hours of every range.
+    """
+    logs = _logs(spark, tables_dir)
+    out = counts_dir or new_run_dir(spark, "latency-counts")
+    hourly_latency_counts(logs).write.mode("errorifexists").parquet(out)
+    return tail_latency_by_view(logs, spark.read.parquet(out), read_table(spark, tables_dir, "dashboard_views").dropDuplicates(["view_id"]))
+
+
 PANEL_DATASETS = ("hourly_error_rate", "endpoint_latency", "error_types", "daily_traffic", "stats")
 
 

@@ -5,7 +5,8 @@ A table's folder holds its versions, each in a folder of its own, and empty file
 (:func:`current_version`). A replacement writes a new version first and adds its file
 last, in one step of the file system. So a stop at any moment leaves the table as it was or
 as it is to be, and readers that started before go on with the version they began with. Older
-versions are kept. A folder without ``_versions`` is a plain table and is read as it is.
+versions are kept. A folder without ``_versions`` is a plain table and is read as it is, also while
+its first version is written, as Spark passes over names that start with an underscore.
 """
 
 from __future__ import annotations
@@ -81,7 +82,7 @@ def write_day_partitioned(df: DataFrame, target: str, order: list[str], date_col
     the time order inside each file. Rows are counted as they are written.
     """
     spark = df.sparkSession
-    version = f"version-{uuid.uuid4().hex[:12]}"
+    version = f"_version-{uuid.uuid4().hex[:12]}"
     counted = Observation()
     observed = df.observe(counted, F.count(F.lit(1)).alias("rows"))
     writer = observed.sortWithinPartitions(date_col, *order).write.mode("error").partitionBy(date_col)

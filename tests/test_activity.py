@@ -11,7 +11,6 @@ from reqscope.operators import activity
 from reqscope.plans import reports as jobs
 from reqscope.plans import storage
 from reqscope.plans.defaults import AS_OF
-from reqscope.sources.storage import replace_with
 from reqscope.sqltext import sql_text
 from tests import golden
 from tests.conftest import duck, frame, rows
@@ -77,11 +76,3 @@ def test_published_reports_equal_the_single_ones(spark, sf001, tmp_path):
         single = rows(getattr(jobs, name)(spark, sf001))
         assert count == len(single)
         assert sorted(rows(spark.read.parquet(str(tmp_path / "reports" / name))), key=str) == sorted(single, key=str)
-
-
-def test_failed_replacement_leaves_the_old_table(spark, tmp_path):
-    target = str(tmp_path / "table")
-    spark.range(3).write.parquet(target)
-    with pytest.raises(Exception):
-        replace_with(spark, str(tmp_path / "missing"), target, "run")
-    assert spark.read.parquet(target).count() == 3

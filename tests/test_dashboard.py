@@ -7,6 +7,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from reqscope.operators import dashboard
 from reqscope.plans import dashboard as dashboard_jobs
@@ -121,3 +122,24 @@ def test_rollup_backfill(spark, sf001, tmp_path):
     sql = sql_text(dashboard_jobs.__file__, "rollup_backfill_hourly")
     assert got == sorted([tuple(r) for r in duck(sf001).execute(sql).fetchall()], key=str)
     assert any(p.startswith("bucket_date=") for p in os.listdir(out))
+
+
+def test_tail_latency_of_ranges_needs_only_counts_for_whole_hours(spark, logs, tmp_path):
+    from reqscope.operators import latency_counts
+
+    counts = latency_counts.hourly_latency_counts(logs)
+    views = frame(spark, "view_id long, range_start string, range_end string", [
+        (1, "2024-01-01 00:00:00", "2024-01-02 23:59:59"), (2, "2024-01-02 00:00:00", "2024-01-01 00:00:00"),
+        (3, "2024-01-02 11:30:00", "2024-01-02 11:45:00"), (4, "2024-01-01 10:59:59", "2024-01-02 12:00:00")])
+    found = sorted(rows(latency_counts.tail_latency_by_view(logs, counts, views)))
+    expected = []
+    for view_id, start, end in rows(views):
+        within = logs.where(F.col("timestamp").between(F.lit(start), F.lit(end)))
+        raw = within.groupBy("endpoint").agg(F.count("*"), *(F.round(F.percentile("response_time_ms", p), 2) for p in (0.95, 0.99)))
+        expected += [(view_id, *r) for r in rows(raw)]
+    assert found == sorted(expected)
+
+
+def test_tail_latency_per_view_equals_its_sql(spark, odd):
+    found = sorted(rows(dashboard_jobs.tail_latency_per_dashboard_view(spark, odd)))
+    assert found == sorted(duck(odd).execute(sql_text(dashboard.__file__, "tail_latency_per_dashboard_view")).fetchall())

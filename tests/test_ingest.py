@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reqscope.plans import ingest
 from reqscope.sources import log_files
+from reqscope.sources.storage import current_version
 from tests.conftest import rows
 
 COLUMNS = log_files.FILE_COLUMNS
@@ -133,13 +134,13 @@ def test_load_accepts_whole_files_and_numbers_by_time(spark, sf001, tmp_path):
     table = rows(ingest.load_log_files(spark, sf001, table_path=target, run_dir=str(tmp_path / "run")).orderBy("log_id"))
     assert [r[0] for r in table] == list(range(1, len(expected) + 1))
     assert [r[1:] for r in table] == [(r[3], r[4], r[5], r[6], r[7], r[8], r[9], r[10]) for r in expected]
-    assert any(p.startswith("log_date=") for p in os.listdir(target))
+    assert any(p.startswith("log_date=") for p in os.listdir(current_version(spark, target)))
     rejected = {r[0] for r in rows(spark.read.parquet(str(tmp_path / "run" / "rejected")))}
     assert rejected == set(summary) - good
     # A second load replaces the table with the same rows and keeps the old version aside.
     again = rows(ingest.load_log_files(spark, sf001, table_path=target, run_dir=str(tmp_path / "run2")).orderBy("log_id"))
     assert again == table
-    assert any(p.startswith("table.previous-") for p in os.listdir(tmp_path))
+    assert sum(p.startswith("_version-") for p in os.listdir(target)) == 2
 
 
 def test_reload_is_all_or_nothing(spark, sf001, tmp_path):
@@ -155,7 +156,7 @@ def test_reload_of_clean_files(spark, tmp_path):
     spark.createDataFrame(clean, "file_name string, line_no long, line string").write.parquet(str(folder / "log_lines.parquet"))
     target = str(tmp_path / "table")
     assert rows(ingest.reload_log_table(spark, str(folder), table_path=target, run_dir=str(tmp_path / "r"))) == [(3,)]
-    loaded = rows(spark.read.parquet(target).orderBy("log_id").select("log_id", "endpoint"))
+    loaded = rows(spark.read.parquet(current_version(spark, target)).orderBy("log_id").select("log_id", "endpoint"))
     assert loaded == [(1, '/v2/search?q=red,the "best"'), (2, "/v2/x "), (3, "/v2/x ")]
 
 

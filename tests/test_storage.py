@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 
 from reqscope.plans import storage
 from reqscope.plans.defaults import RANGE_END, RANGE_START
+from reqscope.schema import REQUEST_COLUMNS
 from reqscope.sources.csv_export import CSV_WRITE_OPTIONS
+from reqscope.sources.storage import current_version, write_day_partitioned
 from reqscope.sqltext import sql_text
-from tests.conftest import duck, rows
+from reqscope.streaming import compaction
+from reqscope.streaming.sinks import write_batch
+from tests import golden
+from tests.conftest import duck, frame, rows
 
 
 def _sql(tables, name):
@@ -40,10 +45,11 @@ def test_cluster_log_table(spark, sf001, tmp_path):
     target = str(tmp_path / "clustered")
     got = rows(storage.cluster_log_table(spark, sf001, table_path=target))
     assert sorted(got, key=str) == sorted(_sql(sf001, "cluster_log_table"), key=str)
-    days = sorted(p for p in os.listdir(target) if p.startswith("log_date="))
+    version = current_version(spark, target)
+    days = sorted(p for p in os.listdir(version) if p.startswith("log_date="))
     assert days and len(days) == len({r[-1] for r in got})
     # Within a day folder, files hold rows in time order.
-    day_dir = os.path.join(target, days[3])
+    day_dir = os.path.join(version, days[3])
     for part in (p for p in os.listdir(day_dir) if p.endswith(".parquet")):
         times = [r[0] for r in spark.read.parquet(os.path.join(day_dir, part)).select("timestamp").collect()]
         assert times == sorted(times)
@@ -80,3 +86,65 @@ def test_export_logs_csv_lines_and_round_trip(spark, request, folder, tmp_path):
         "timestamp", F.date_trunc("second", F.col("timestamp")).cast("timestamp_ntz")
     )
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+
+
+def test_a_stopped_replacement_leaves_the_old_table(spark, tmp_path, monkeypatch):
+    from reqscope.sources import storage as files
+    from reqscope.sources.tables import read_request_log
+
+    target = str(tmp_path / "table")
+    logs = frame(spark, golden.DDL, golden.ROWS).withColumn("log_date", F.to_date("timestamp"))
+    logs.drop("log_date").write.parquet(target)
+    assert read_request_log(spark, target).count() == len(golden.ROWS)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    for expected in (len(golden.ROWS), 3):
+        with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
+            stopped.setattr(files, "publish_version", stop)
+            write_day_partitioned(logs.limit(5), target, ["log_id"])
+        assert read_request_log(spark, target).count() == expected
+        assert write_day_partitioned(logs.limit(3), target, ["log_id"]) == 3
+        assert read_request_log(spark, target).count() == 3
+
+
+def test_compaction_keeps_every_row_once(spark, tmp_path, monkeypatch):
+    table = str(tmp_path / "streamed")
+    logs = frame(spark, golden.DDL, golden.ROWS).withColumn("log_date", F.to_date("timestamp"))
+    later = frame(spark, golden.DDL, [(50, "2024-01-03 00:20:00", "/z", "GET", 200, 1, None, None, None)])
+
+    def arrive(batch_id, rows_arriving):
+        write_batch(rows_arriving.withColumn("log_date", F.to_date("timestamp")), table, batch_id, partition_by=["log_date"])
+
+    def stored():
+        return sorted(rows(compaction.read_streamed(spark, table).select(*REQUEST_COLUMNS)), key=str)
+
+    assert compaction.compact_closed_days(spark, table) == 0
+    arrive(0, logs.where("log_id % 2 = 0").repartition(3))
+    arrive(2, logs.where("log_id % 2 = 1").repartition(3))
+    arrive(3, later)
+    before = stored()
+    assert len(before) == len(golden.ROWS) + 1
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
+        stopped.setattr(compaction, "add_marker", stop)
+        compaction.compact_closed_days(spark, table)
+    assert stored() == before
+
+    # A row of a merged day arrives while the day is being merged.
+    late = frame(spark, golden.DDL, [(51, "2024-01-01 23:00:00", "/late", "GET", 200, 1, None, None, None)])
+    marker = compaction.add_marker
+    with monkeypatch.context() as during:
+        during.setattr(compaction, "add_marker", lambda *a: (arrive(4, late), marker(*a)))
+        assert compaction.compact_closed_days(spark, table) == 2
+    after = sorted([*before, *rows(late)], key=str)
+    assert stored() == after
+    files = {str(r.log_date): r.files for r in compaction.files_by_day(compaction.read_streamed(spark, table)).collect()}
+    assert files == {"2024-01-01": 2, "2024-01-02": 1, "2024-01-03": 1}
+    assert compaction.compact_closed_days(spark, table) == 1
+    assert compaction.compact_closed_days(spark, table) == 0
+    assert stored() == after
