@@ -19,9 +19,14 @@ from reqscope.sources.tables import since
 WEEK_SECONDS = 7 * 24 * 3600
 
 
+def has_text(column: str) -> Column:
+    """Whether a column holds a value; empty text and ``NaN`` stand for none."""
+    return F.col(column).isNotNull() & ~F.col(column).isin("", "NaN")
+
+
 def has_user() -> Column:
-    """Whether a request names its user; empty text and ``NaN`` stand for none."""
-    return F.col("user_id").isNotNull() & ~F.col("user_id").isin("", "NaN")
+    """Whether a request names its user."""
+    return has_text("user_id")
 
 
 def error_incident_report(logs: DataFrame) -> DataFrame:

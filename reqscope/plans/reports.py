@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reqscope.operators import activity, reports
+from reqscope.operators import activity, reports, traffic
 from reqscope.plans.defaults import AS_OF
 from reqscope.session import ensure_utc, new_run_dir
 from reqscope.sources.tables import request_log
@@ -106,6 +106,21 @@ def user_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800)
     return activity.user_sessions(_logs(spark, tables_dir), gap_seconds)
 
 
+def recovery_after_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per endpoint, how many failed requests were repeated with success, in vain, or given up."""
+    return traffic.recovery_after_errors(_logs(spark, tables_dir))
+
+
+def peak_concurrent_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many requests were served at once in every hour, at most and on average."""
+    return traffic.peak_concurrent_requests(_logs(spark, tables_dir))
+
+
+def suspicious_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses whose rejected requests stand out on a day."""
+    return traffic.suspicious_clients(_logs(spark, tables_dir))
+
+
 def publish_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of: str = AS_OF) -> DataFrame:
     """Write the eight standard reports to ``out_dir`` and list them with their row counts.
 

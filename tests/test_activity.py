@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 
-from reqscope.operators import activity
+from reqscope.operators import activity, traffic
 from reqscope.plans import reports as jobs
 from reqscope.plans import storage
 from reqscope.plans.defaults import AS_OF
@@ -21,6 +21,9 @@ JOBS = {
     "weekly_endpoint_changes": jobs.weekly_endpoint_changes,
     "user_sessions": jobs.user_sessions,
     "remove_repeated_requests": storage.remove_repeated_requests,
+    "recovery_after_errors": jobs.recovery_after_errors,
+    "peak_concurrent_requests": jobs.peak_concurrent_requests,
+    "suspicious_clients": jobs.suspicious_clients,
 }
 
 
@@ -57,6 +60,23 @@ def test_incident_joins_neighbouring_hours(spark):
     ]
 
 
+def test_requests_in_flight_touch_without_overlapping(spark):
+    def busy(log_id, time, latency):
+        return log_id, f"2024-01-01 {time}", "/a", "GET", 200, latency, None, None, None
+
+    logs = frame(spark, golden.DDL, [
+        busy(1, "10:00:00", 1000), busy(2, "10:00:01", 1000), busy(3, "10:59:59", 3_602_000), busy(4, "10:30:00", 0), busy(5, "10:30:00", -1), busy(6, "11:00:00", 500)])
+    assert sorted(rows(traffic.peak_concurrent_requests(logs))) == [
+        (D(2024, 1, 1, 10), 1, D(2024, 1, 1, 10), 3 / 3600), (D(2024, 1, 1, 11), 2, D(2024, 1, 1, 11), 3600.5 / 3600), (D(2024, 1, 1, 12), 1, D(2024, 1, 1, 12), 1 / 3600)]
+
+
+def test_retries_are_counted_until_the_limit(spark):
+    logs = frame(spark, golden.DDL, [
+        _log(1, "10:00:00", status=500), _log(2, "10:10:00", status=500), _log(3, "10:30:00"), _log(4, "10:40:01", status=500), _log(5, "11:10:02"),
+        _log(6, "12:00:00", status=404), _log(7, "12:00:00", status=404)])
+    assert [r[1:] for r in rows(traffic.recovery_after_errors(logs))] == [(5, 2, 1, 2, 1, 1500.0)]
+
+
 def test_empty_table(spark):
     empty = frame(spark, golden.DDL, [])
     assert rows(activity.error_incident_report(empty)) == rows(activity.user_sessions(empty)) == []
