@@ -4,17 +4,22 @@ parse, validate, summarise, quarantine, and load into the stored table."""
 from __future__ import annotations
 
 import logging
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reqscope.functions.metrics import is_client_error, is_server_error, mean_rounded
 from reqscope.operators.ids import dense_ids
 from reqscope.operators.sizing import bounded_broadcast
 from reqscope.schema import REQUEST_COLUMNS
 from reqscope.session import ensure_utc, new_run_dir
 from reqscope.sources import log_files
-from reqscope.sources.storage import write_day_partitioned
+from reqscope.sources.storage import write_day_partitioned, written
 from reqscope.sources.tables import read_request_log, read_table
+from reqscope.streaming.compaction import next_batch, read_streamed
+from reqscope.streaming.sinks import write_batch
 
 log = logging.getLogger(__name__)
 
@@ -65,6 +70,19 @@ def _numbered(rows: DataFrame) -> DataFrame:
     return numbered.select(*REQUEST_COLUMNS, "log_date", "file_name", "line_no")
 
 
+def _accepted_rows(spark: SparkSession, lines: DataFrame, run: str) -> DataFrame:
+    """The rows of files without invalid rows; the others go to ``run/rejected``, all files to ``run/summary``."""
+    checked = _checked_once(spark, lines, run)
+    log_files.file_summary(lines, checked).write.mode("errorifexists").parquet(f"{run}/summary")
+    summary = spark.read.parquet(f"{run}/summary")
+    rejected = summary.where(~F.col("accepted")).select("file_name")
+    accepted = summary.where(F.col("accepted")).select("file_name")
+    log_files.violation_rows(checked).join(bounded_broadcast(rejected), "file_name").write.mode("errorifexists").parquet(
+        f"{run}/rejected"
+    )
+    return log_files.valid_rows(checked).join(bounded_broadcast(accepted), "file_name")
+
+
 def load_log_files(spark: SparkSession, tables_dir: str, table_path: str | None = None,
                    run_dir: str | None = None) -> DataFrame:
     """Load the incoming files of a tables folder (its ``log_lines`` table);
@@ -93,17 +111,9 @@ def load_lines(spark: SparkSession, lines: DataFrame, table_path: str | None = N
     """
     run = run_dir or new_run_dir(spark, "load")
     target = table_path or f"{run}/request_log"
-    checked = _checked_once(spark, lines, run)
-    log_files.file_summary(lines, checked).write.mode("errorifexists").parquet(f"{run}/summary")
-    summary = spark.read.parquet(f"{run}/summary")
-    rejected = summary.where(~F.col("accepted")).select("file_name")
-    accepted = summary.where(F.col("accepted")).select("file_name")
-    log_files.violation_rows(checked).join(bounded_broadcast(rejected), "file_name").write.mode("errorifexists").parquet(
-        f"{run}/rejected"
-    )
-    rows = log_files.valid_rows(checked).join(bounded_broadcast(accepted), "file_name")
+    rows = _accepted_rows(spark, lines, run)
     loaded = write_day_partitioned(_numbered(rows).drop("file_name", "line_no"), target, ["log_id"])
-    log.info("loaded %d rows into %s; %d files rejected", loaded, target, rejected.count())
+    log.info("loaded %d rows into %s; rejected files are listed in %s/rejected", loaded, target, run)
     return read_request_log(spark, target).select(*REQUEST_COLUMNS)
 
 
@@ -127,3 +137,33 @@ def reload_log_table(spark: SparkSession, tables_dir: str, table_path: str | Non
         return spark.createDataFrame([], "loaded_rows bigint")
     loaded = write_day_partitioned(_numbered(log_files.valid_rows(checked)).drop("file_name", "line_no"), target, ["log_id"])
     return spark.createDataFrame([(loaded,)], "loaded_rows bigint")
+
+
+def merge_lines(spark: SparkSession, lines: DataFrame, table: str, run_dir: str | None = None) -> DataFrame:
+    """Add the requests of incoming files that a streamed table doesn't hold, each once.
+
+    Two requests are the same if all columns but ``log_id`` agree, NULL with NULL. Files are accepted or
+    rejected whole as in :func:`load_lines`. What is new gets ids above the highest stored one and becomes a
+    batch of its own, so files of other days aren't touched, and merging the same files again, or after a
+    stop, adds nothing twice. No stream may write to the table meanwhile. Returns the figures of the days
+    that gained requests.
+    """
+    rows = _accepted_rows(spark, lines, run_dir or new_run_dir(spark, "merge"))
+    same = [c for c in REQUEST_COLUMNS if c != "log_id"]
+    incoming = written(rows.select(*same, "log_date").distinct(), "merge-incoming")
+    stored = read_streamed(spark, table)
+    # One row for each day of the calendar; the others are neither read nor written.
+    days = [r[0] for r in incoming.select("log_date").distinct().collect()]
+    there = stored.where(F.col("log_date").isin(days)).select(*(F.col(c).alias(f"_{c}") for c in same))
+    new = incoming.join(there, reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in same)), "left_anti")
+    highest = stored.agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0]
+    numbered = dense_ids(new.withColumn("log_id", F.lit(None).cast("long")), [F.col(c).asc_nulls_first() for c in same], "log_id")
+    added = written(numbered.withColumn("log_id", F.col("log_id") + highest).select(*REQUEST_COLUMNS, "log_date"), "merge-added")
+    gained = added.groupBy("log_date").agg(F.count(F.lit(1)).alias("added_requests"))
+    changed = [r[0] for r in gained.select("log_date").collect()]
+    if changed:
+        write_batch(added.repartition("log_date"), table, next_batch(spark, table), partition_by=["log_date"])
+    after = read_streamed(spark, table).where(F.col("log_date").isin(changed)).groupBy("log_date").agg(
+        F.count(F.lit(1)).alias("total_requests"), F.count_if(is_server_error()).alias("server_errors"), F.count_if(is_client_error()).alias("client_errors"),
+        mean_rounded(F.sum(F.col("response_time_ms").cast("long")), F.count(F.lit(1)), 1).alias("avg_response_ms"))
+    return gained.join(after, "log_date").withColumnRenamed("log_date", "day").orderBy("day")

@@ -82,15 +82,20 @@ def closed_before(latest: dt.datetime | None, lateness_seconds: int = LATENESS_S
     return F.coalesce(end <= ntz_literal(latest) - seconds_interval(lateness_seconds), F.lit(False)) if latest else F.lit(False)
 
 
+def next_batch(spark: SparkSession, table: str) -> int:
+    """The number after the last complete batch."""
+    numbers = sorted((int(n.removeprefix("batch_id=")) for n in file_names(spark, table) if n.startswith("batch_id=")), reverse=True)
+    return next((n + 1 for n in numbers if path_exists(spark, f"{table}/batch_id={n}/_SUCCESS")), 0)
+
+
 def compact_closed_days(spark: SparkSession, table: str, target_bytes: int = TARGET_BYTES, lateness_seconds: int = LATENESS_SECONDS) -> int:
     """Merge the files of every closed day that has several; return the number of days merged.
 
     A day gets one file for every ``target_bytes`` that it holds, or part of that.
     """
-    done = [int(n.removeprefix("batch_id=")) for n in file_names(spark, table) if n.startswith("batch_id=") and path_exists(spark, f"{table}/{n}/_SUCCESS")]
-    if not done:
+    batches = next_batch(spark, table)
+    if not batches:
         return 0
-    batches = max(done) + 1
     rows = read_streamed(spark, table, batches)
     latest = rows.agg(F.max("timestamp")).first()[0]
     # One row for each day of the calendar.

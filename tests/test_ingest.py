@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from reqscope.plans import ingest
 from reqscope.sources import log_files
 from reqscope.sources.storage import current_version
-from tests.conftest import rows
+from reqscope.streaming.compaction import read_streamed
+from reqscope.streaming.sinks import write_batch
+from tests import golden
+from tests.conftest import frame, rows
 
 COLUMNS = log_files.FILE_COLUMNS
 LIMITS = {"endpoint": 100, "method": 10, "error_type": 100, "user_id": 50, "ip_address": 50}
@@ -216,3 +219,27 @@ def test_an_overlong_quoted_endpoint_is_one_violation(spark):
     lines = [("f", 1, "timestamp,endpoint,method,status_code,response_time_ms"), ("f", 2, '2025-03-01 00:00:00,"' + "e" * 100_000 + '",GET,200,5')]
     found = violation_rows(with_violations(split_fields(spark.createDataFrame(lines, "file_name string, line_no long, line string"))))
     assert [(r["column_name"], r["reason"]) for r in found.collect()] == [("endpoint", "too_long")]
+
+
+def test_merged_files_add_each_request_once(spark, tmp_path):
+    table = str(tmp_path / "streamed")
+    header = "timestamp,endpoint,method,status_code,response_time_ms,error_type,user_id,ip_address"
+    stored = frame(spark, golden.DDL, golden.ROWS).withColumn("log_date", F.to_date("timestamp"))
+    write_batch(stored, table, 0, partition_by=["log_date"])
+    known = "2024-01-01 11:59:59,/a,GET,400,100,Bad Request,00123456,192.0.2.1"
+    files = {
+        "a.csv": [header, known, "2024-01-02 10:00:00,/new,GET,500,7,,,", "2024-01-02 10:00:00,/new,GET,500,7,,,"],
+        "b.csv": [header, "2024-01-02 10:00:00,/new,GET,500,7,,,", "2024-02-01 00:00:00,/new,GET,404,8,,u,"],
+        "c.csv": [header, "2024-03-01 00:00:00,/rejected,GET,404,8,,u,", "2024-03-01 00:00:00,,GET,404,8,,u,"],
+    }
+    lines = spark.createDataFrame([(f, i, t) for f, ts in files.items() for i, t in enumerate(ts, 1)], "file_name string, line_no long, line string")
+    second = [r for r in golden.ROWS if r[1].startswith("2024-01-02")]
+    found = rows(ingest.merge_lines(spark, lines, table))
+    assert [(str(r[0]), *r[1:5]) for r in found] == [
+        ("2024-01-02", 1, len(second) + 1, sum(r[4] >= 500 for r in second) + 1, sum(400 <= r[4] < 500 for r in second)), ("2024-02-01", 1, 1, 0, 1)]
+    assert found[0][5] == pytest.approx((sum(r[5] for r in second) + 7) / (len(second) + 1), abs=0.05)
+    now = read_streamed(spark, table)
+    ids = [r[0] for r in now.select("log_id").collect()]
+    assert len(ids) == len(set(ids)) == len(golden.ROWS) + 2
+    assert rows(ingest.merge_lines(spark, lines, table)) == []
+    assert read_streamed(spark, table).count() == len(ids)
