@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
+from pyspark.sql import Row
 
 from reqscope.functions import alert_text as txt
 from reqscope.operators import alerts, replay
 from reqscope.operators.alerts import DEFAULT_RULES, Rule
+from reqscope.operators.threshold_review import threshold_review
 from reqscope.plans import alerts as alert_jobs
 from reqscope.plans.defaults import AS_OF
 from reqscope.sqltext import sql_text
@@ -131,13 +134,38 @@ def test_matches_duckdb_sql(spark, request, name, folder):
     assert got == expected
 
 
-@pytest.mark.parametrize("name", ["alert_history", "alert_history_rule_sets"])
+@pytest.mark.parametrize("name", ["alert_history", "alert_history_rule_sets", "alert_threshold_review"])
 def test_history_matches_duckdb_sql(spark, sf0001, name):
     got = rows(getattr(alert_jobs, name)(spark, sf0001))
     expected = [tuple(r) for r in duck(sf0001).execute(sql_text(alerts.__file__, name)).fetchall()]
     assert got == expected
 
 
+def test_threshold_review_equals_brute_force(spark, logs):
+    """Thresholds far above all values, look-backs of part minutes, and an empty log."""
+    rules = [Row(rule_set="s", position=i, rule=f"r{i}", metric=m, lookback_seconds=span, threshold=t, level="WARNING") for i, (m, span, t) in enumerate(
+        [("error_rate_pct", 3600, 50.0), ("server_error_count", 900, 1.0), ("p95_response_ms", 3600, 1e6), ("p95_response_ms", 90, 0.5)])]
+    data = [(D.fromisoformat(r[1]), r[2], r[4], r[5]) for r in golden.ROWS]
+    expected = []
+    for r in rules:
+        values, t = [], D(2024, 1, 1)
+        while t < D(2024, 1, 3):
+            seen = [x for x in data if t - dt.timedelta(seconds=r.lookback_seconds) <= x[0] < t]
+            if seen and r.metric == "error_rate_pct":
+                values.append(round(100.0 * sum(x[2] >= 400 for x in seen) / len(seen), 2))
+            elif seen and r.metric == "server_error_count":
+                values.append(float(sum(x[2] >= 500 for x in seen)))
+            elif seen:
+                values.append(max(round(float(np.percentile([x[3] for x in seen if x[1] == e], 95)), 2) for e in {x[1] for x in seen}))
+            t += dt.timedelta(minutes=1)
+        fired = sum(v > r.threshold for v in values)
+        quiet = min(v for v in values if 100 * sum(x > v for x in values) <= len(values))
+        expected.append(("s", r.position, r.rule, r.threshold, len(values), fired, round(100 * fired / len(values) + 1e-9, 2), quiet))
+    assert rows(threshold_review(logs, rules)) == expected
+    assert rows(threshold_review(logs.limit(0), rules)) == [("s", r.position, r.rule, r.threshold, 0, 0, None, None) for r in rules]
+    assert rows(threshold_review(logs, [])) == []
+
+
 def test_run_alert_pass_writes_log(spark, sf001, tmp_path):
     run = str(tmp_path / "pass")
     got = rows(alert_jobs.run_alert_pass(spark, sf001, out_dir=run))
