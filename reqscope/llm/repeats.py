@@ -93,10 +93,17 @@ def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     np.subtract.at(inside, stop, 1)
     at = np.flatnonzero(cut & (np.cumsum(inside[:-1], dtype=np.int8) > 0))
     text = np.searchsorted(begin[long], at, side="right") - 1
+    mark = grams[lowest[at] & _PLACE]
+    # Places in a row with one mark repeat something; the first stays apart, so the mark occurs twice.
+    fresh = np.concatenate(([True], (mark[1:] != mark[:-1]) | (text[1:] != text[:-1])))
+    kept = fresh | np.concatenate(([False], fresh[:-1]))
+    at, text, mark = at[kept], text[kept], mark[kept]
     end = np.minimum(np.append(at[1:], len(joined)), stop[text])
-    windows = end - at
+    turn, run = expand(np.zeros(len(at), dtype=np.int64), -(-(end - at) // _WINDOWS))
+    at, text, mark = at[run] + _WINDOWS * turn, text[run], mark[run]
+    windows = np.minimum(end[run] - at, _WINDOWS)
     content = _HASH.of(_HASH.sums(groups, spread=False), at, at + windows + LENGTH - 8)
-    return long[text], at - begin[long[text]], windows, grams[lowest[at] & _PLACE], content
+    return long[text], at - begin[long[text]], windows, mark, content
 
 
 def in_turn(batch: pa.RecordBatch, text: int) -> Iterator[tuple[int, int, list[bytes]]]:

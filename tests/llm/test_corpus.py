@@ -161,7 +161,7 @@ def test_repeats_equal_brute_force(spark, monkeypatch, most):
     rng = random.Random(4)
     passage, edited = words(rng, 70), words(rng, 200)
     texts = [words(rng, rng.randint(0, 30)) + f" {passage} " + words(rng, rng.randint(0, 60)) for _ in range(12)]
-    texts += [edited, edited[:600] + "X" + edited[600:], "ab" * 400, "line of text\n" * 40, "é" * 150, "", "short", passage[:199], texts[0], "Ж" + passage]
+    texts += [edited, edited[:600] + "X" + edited[600:], "ab" * 400, "line of text\n" * 40, "é" * 150, "0123456789" * 70 + "end", "q" * 700, "-" * 201, "", "short", passage[:199], texts[0], "Ж" + passage]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(99, None)], DOCS)
     found = {r.doc_id: r for r in repeats.removal_report(rows).collect()}
     for i, (text, kept) in enumerate(zip(texts, removed_by_brute_force([t.encode() for t in texts]))):
@@ -169,6 +169,14 @@ def test_repeats_equal_brute_force(spark, monkeypatch, most):
     assert found[99].n_bytes == 0
 
 
+def test_a_long_run_of_one_character_gives_few_stretches(spark):
+    text, period = b"a" * 1_000_000, b"0123456789" * 50_000
+    assert len(repeats.stretches([text])[0]) <= len(text) // 137 + 2
+    assert len(repeats.stretches([b"x" * 50, period, text])[0]) <= (len(text) + len(period)) // 137 + 4
+    docs = spark.createDataFrame([(1, "a" * 3_000_000), (2, "b" * 200), (3, "b" * 199 + "c")], DOCS)
+    assert {r.doc_id: (r.n_removed, r.n_spans) for r in repeats.removal_report(docs).collect()} == {1: (3_000_000, 1), 2: (0, 0), 3: (0, 0)}
+
+
 def test_cut_documents_keep_their_columns(spark):
     text = words(random.Random(5), 80)
     docs = spark.createDataFrame([(1, text + " own", 9, "a"), (2, text, 9, None), (3, None, None, "c")], "doc_id long, text string, n_chars int, spans string")
