@@ -11,7 +11,9 @@ records that hold their HTTP headers only and refer to it. Spark finds them by g
 digests, so a payload that very many pages share is reduced before it travels.
 
 Identifiers follow from a record's content, so a task that runs again writes the same
-record. Archives are written, compressed, to a fresh folder in the shared directory.
+record; rows that repeat a record stay, with equal identifiers. Archives are written, compressed,
+to a fresh folder in the shared directory. Each ends with the record that takes it past
+``ARCHIVE_BYTES``, so that a task can read it whole, however long the pages are.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from reqscope.session import new_run_dir
 
 VERSION = "WARC/1.1"
 RECORD_END = "\r\n\r\n"
-RECORDS_PER_FILE = 5_000
+ARCHIVE_BYTES = 16_000_000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FIELDS = {1: 5, 2: 10}
 
@@ -143,15 +145,26 @@ def convert(archives: DataFrame, number_header: str, least_bytes: int = 0) -> st
         F.when(F.length("payload") >= least_bytes, F.col("original")).alias("original"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records, size = [], 0
+
+        def archive() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([RECORD_END.encode().join(records)], pa.binary())], ["archive"])
+
         for batch in batches:
-            rows = zip(*(batch.column(i).to_pylist() for i in range(8)))
-            out = [warc_record(*r[:7], *((r[7]["number"], r[7]["uri"]) if r[7] else r[:2])) for r in rows]
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["record"])
+            for row in zip(*batch.columns):
+                r = [value.as_py() for value in row]
+                records.append(warc_record(*r[:7], *((r[7]["number"], r[7]["uri"]) if r[7] else r[:2])))
+                size += len(records[-1])
+                if size > ARCHIVE_BYTES:
+                    yield archive()
+                    records, size = [], 0
+        if records:
+            yield archive()
 
     folder = new_run_dir(archives.sparkSession, "warc")
-    written = joined.mapInArrow(write, "record binary").select(F.col("record").cast("string"))
-    # Every line that Spark writes is a record, and its line end is the end of a record.
-    written.write.option("lineSep", RECORD_END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder, compression="gzip")
+    written = joined.mapInArrow(write, "archive binary").select(F.col("archive").cast("string"))
+    # Every line that Spark writes is an archive in a file of its own, and its line end is the end of the last record.
+    written.write.option("lineSep", RECORD_END).option("maxRecordsPerFile", 1).text(folder, compression="gzip")
     return folder
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import random
 import time
@@ -158,6 +159,23 @@ def test_archives_survive_conversion(spark):
         7: ("response", None, 0, arc.sha1(b"")), 9: ("revisit", 7, 0, arc.sha1(b""))}
 
 
+def test_archives_are_bounded_by_bytes(spark, monkeypatch):
+    monkeypatch.setattr(arc, "ARCHIVE_BYTES", 10_000)
+    pages = [(i, f"http://a/{i}", bytes([65 + i % 26]) * (20_000 if i == 7 else 900 + i)) for i in range(60)]
+    archives = spark.createDataFrame([(arc_file(1, pages),), (arc_file(2, pages[:1]),)], "content binary")
+    folder = arc.convert(archives, "X-Number")
+    sizes = [len(gzip.decompress(r.content)) for r in spark.read.format("binaryFile").load(folder).collect()]
+    assert len(sizes) > 5 and sorted(sizes)[-2] < 12_000
+    rows = arc.originals_named(arc.read_warc(spark, folder, "X-Number")).collect()
+    assert sorted((r.number, r.payload_bytes) for r in rows) == sorted((i, len(b)) for i, _, b in [*pages, pages[0]])
+    assert {r.payload_digest for r in rows} == {arc.sha1(b) for _, _, b in pages}
+
+
+def test_no_archives_give_no_records(spark):
+    none = spark.createDataFrame([], "content binary")
+    assert arc.read_warc(spark, arc.convert(none, "X-Number"), "X-Number").count() == 0
+
+
 def test_wrong_arc_lengths_are_errors():
     with pytest.raises(ValueError):
         list(arc.arc_records(arc_file(1, [(1, "u", b"abc")])[:-3]))
