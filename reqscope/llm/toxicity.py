@@ -3,8 +3,9 @@
 One model is estimated from toxic documents and one from ordinary ones. As Kneser
 and Ney count, a word weighs by the number of different words it follows, not by
 how often it occurs, so a repeated slogan counts once. Each count is discounted, and
-what that frees goes to counts shared by both classes: a rare word that neither
-class knows well is about equally likely in both.
+what that frees goes to a model shared by both classes: a rare word that neither
+class knows well is about equally likely in both. The shared model weighs both classes
+alike, however many more documents one of them has, so that a word of the smaller class stays likely in it.
 
 A document is scored by the difference of its toxic and its ordinary
 log-likelihood, normalised by length, and by the word that differs most, as a long
@@ -91,7 +92,7 @@ class CommonWords:
 
 
 def log_likelihood(name: str, total: int, kinds: int, shared: Column) -> Column:
-    """A class's log-likelihood of a word by its discounted contexts and the shared counts."""
+    """A class's log-likelihood of a word by its discounted contexts and the shared model."""
     total = float(max(1, total))
     rest = DISCOUNT * kinds / total if kinds else 1.0
     return F.log(F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) / total + rest * shared)
@@ -106,7 +107,8 @@ class ToxicityModel:
     def __init__(self, contexts: DataFrame):
         names = "toxic", "ordinary"
         sums = contexts.agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names), *(F.count_if(F.col(n) > 0).alias(f"{n}_words") for n in names)).first()
-        shared = (F.col("toxic") + F.col("ordinary")) / float(max(1, sums["toxic"] + sums["ordinary"]))
+        present = [F.col(n) / float(sums[n]) for n in names if sums[n]] or [F.lit(0.0)]
+        shared = sum(present[1:], present[0]) / len(present)
         toxic, ordinary = (log_likelihood(n, sums[n], sums[f"{n}_words"], shared) for n in names)
         gains = contexts.select("word", "times", (toxic - ordinary).alias("gain"))
         by_times = contexts.groupBy("times").count().toPandas().sort_values("times", ascending=False)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 from collections import Counter
 
@@ -227,6 +228,25 @@ def test_words_seen_once_tell_apart(spark, monkeypatch, common):
     assert found[5] == (found[1][0] / 2, found[1][1])
 
 
+def test_word_gains_follow_kneser_and_ney(spark):
+    rng = random.Random(4)
+    rows = [(" ".join(rng.choices("abcdefgh"[: 8 if toxic else 6], k=12)), toxic) for toxic in [1] * 3 + [0] * 20]
+    before = [{(p, w) for text, label in rows if label == toxic for p, w in zip(["", *text.split()], text.split())} for toxic in (0, 1)]
+    contexts = [{w: sum(w == x for _, x in pairs) for w in "abcdefgh"} for pairs in before]
+    shared = {w: sum(c[w] / sum(c.values()) for c in contexts) / 2 for w in "abcdefgh"}
+
+    def likelihood(c, word):
+        total, kinds = sum(c.values()), sum(n > 0 for n in c.values())
+        return max(c[word] - toxicity.DISCOUNT, 0) / total + toxicity.DISCOUNT * kinds / total * shared[word]
+
+    model = toxicity.ToxicityModel(toxicity.word_contexts(spark.createDataFrame(rows, "text string, label int")))
+    found = model.differences(spark.createDataFrame(list(enumerate("abcdefgh")), DOCS)).collect()
+    assert len(found) == 8
+    for row in found:
+        word = "abcdefgh"[row.doc_id]
+        assert row["mean"] == pytest.approx(math.log(likelihood(contexts[1], word) / likelihood(contexts[0], word)))
+
+
 def test_toxic_documents_are_dropped(spark):
     # "zzrude" stands for an abusive word.
     docs, labels = labelled(spark, lambda r: f"{words(r, 60)} zzrude {words(r, 60)}", lambda r: words(r, 120), "toxic")
