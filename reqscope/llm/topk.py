@@ -1,7 +1,7 @@
 """Exact top-k search by inner product with block-at-a-time pruning.
 
-The candidates are cut into ranges of ``BLOCK_ROWS`` vectors. A range keeps, per
-component, its largest and smallest value; with them a query gets an upper bound of
+The candidates are put in an order that has similar vectors together, and cut into
+ranges of ``BLOCK_ROWS`` vectors. A range keeps, per component, its largest and smallest value; with them a query gets an upper bound of
 its score in the range: the sum, over components, of the larger of the two
 products. A query visits the ranges in falling order of that bound, scores all of a
 range's vectors from the range's own table, and stops at the first range whose
@@ -13,7 +13,8 @@ and a part is one unit of work of bounded size, so both tables may grow; a unit
 returns at most k rows per query, and the best k of all parts are kept at the end.
 
 Vectors that are null, empty, or hold a null or non-finite component take no part;
-only vectors of one length are compared with each other. Ties go to the smaller id.
+only vectors of one length are compared with each other. Ties go to the smaller id. Ids
+should be unique: all rows of a repeated query id share one ranking, where a match can stand more than once.
 """
 
 from __future__ import annotations
@@ -43,20 +44,43 @@ def whole_vectors(rows: DataFrame) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long").alias("vec_id"), scaled.alias("vector"))
 
 
-def search(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[int, int, int]]:
-    """The best ``k`` of ``rows`` for each query, its own id left out.
+def similar_together(rows: np.ndarray) -> np.ndarray:
+    """An order of ``rows`` that keeps similar ones in the same blocks.
+
+    The rows are halved again and again, each time across the direction in which they spread most.
+    """
+    done, open_ranges = [], [np.arange(len(rows))]
+    while open_ranges:
+        here = open_ranges.pop()
+        if len(here) <= BLOCK_ROWS:
+            done.append(here)
+            continue
+        apart = rows[here] - rows[here].mean(axis=0)
+        widest = np.linalg.eigh(apart.T @ apart)[1][:, -1]
+        here = here[np.argsort(apart @ widest, kind="stable")]
+        blocks = -(-len(here) // BLOCK_ROWS)
+        cut = (blocks + 1) // 2 * BLOCK_ROWS
+        open_ranges += [here[cut:], here[:cut]]
+    return np.concatenate(done)
+
+
+def search(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> tuple[list[tuple[int, int, int]], int]:
+    """The best ``k`` of ``rows`` for each query, its own id left out, and how many blocks were scored for all.
 
     Values are whole numbers held as doubles, which keeps sums below 2**53 exact.
     """
+    order = similar_together(rows)
+    rows, ids = rows[order], ids[order]
     starts = np.arange(0, len(rows), BLOCK_ROWS)
     highest, lowest = np.maximum.reduceat(rows, starts), np.minimum.reduceat(rows, starts)
     bounds = np.maximum(queries, 0) @ highest.T + np.minimum(queries, 0) @ lowest.T
-    found = []
+    found, scored = [], 0
     for query, own, bound in zip(queries, query_ids, bounds):
         scores, places = np.empty(0), np.empty(0, dtype=np.int64)
         for block in np.argsort(-bound, kind="stable"):
             if len(scores) == k and bound[block] < scores[-1]:
                 break
+            scored += 1
             here = slice(starts[block], starts[block] + BLOCK_ROWS)
             new = rows[here] @ query
             wanted = (ids[here] != own) & (new >= scores[-1] if len(scores) == k else True)
@@ -65,7 +89,7 @@ def search(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np
                 best = np.lexsort((places, -scores))[:k]
                 scores, places = scores[best], places[best]
         found += [(own, p, s) for p, s in zip(places.tolist(), scores.astype(np.int64).tolist())]
-    return found
+    return found, scored
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
@@ -91,7 +115,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
             asked, there = same[same["is_query"]], same[~same["is_query"]].sort_values("vec_id")
             if len(asked) and len(there):
                 q, x = (np.stack(t["vector"].to_numpy()).astype(np.float64) for t in (asked, there))
-                found += search(q, asked["vec_id"].to_numpy(), x, there["vec_id"].to_numpy(), k)
+                found += search(q, asked["vec_id"].to_numpy(), x, there["vec_id"].to_numpy(), k)[0]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
     found = units.groupBy("group", "part").applyInPandas(unit, FOUND)

@@ -304,3 +304,21 @@ def test_search_equals_brute_force(spark, monkeypatch, part_rows):
         best = sorted((-int(x[i] @ x[q]), i) for i in range(300) if i != q)[:5]
         expected += [(q, k, i, -s) for k, (s, i) in enumerate(best, 1)]
     assert found == expected
+
+
+def test_most_blocks_of_clustered_vectors_are_skipped():
+    rng = np.random.default_rng(9)
+    centres = rng.normal(0, 40, (40, 16))
+    rows = np.floor(centres[rng.integers(0, 40, 40 * topk.BLOCK_ROWS)] + rng.normal(0, 2, (40 * topk.BLOCK_ROWS, 16)))
+    found, scored = topk.search(rows[:50], np.arange(50), rows, np.arange(len(rows)), 5)
+    assert scored < 50 * 40 / 4
+    for query in range(50):
+        scores = rows @ rows[query]
+        best = sorted((i for i in range(len(rows)) if i != query), key=lambda i: (-scores[i], i))[:5]
+        assert [(q, i) for q, i, _ in found if q == query] == [(query, i) for i in best]
+
+
+def test_search_of_empty_tables(spark):
+    none = topk.whole_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int"))
+    some = topk.whole_vectors(spark.createDataFrame([(1, [0.5])], "vec_id long, embedding array<float>"))
+    assert topk.top_k(none, none, 3).count() == topk.top_k(some, none, 3).count() == topk.top_k(some, some, 3).count() == 0
