@@ -1,12 +1,12 @@
 """Exact top-k search by inner product with block-at-a-time pruning.
 
 The candidates are put in an order that has similar vectors together, and cut into
-ranges of ``BLOCK_ROWS`` vectors. A range keeps, per component, its largest and smallest value; with them a query gets an upper bound of
-its score in the range: the sum, over components, of the larger of the two
-products. A query visits the ranges in falling order of that bound, scores all of a
-range's vectors from the range's own table, and stops at the first range whose
-bound lies below the k-th best score found so far. Nothing after it can enter the
-result, so the result is exact.
+ranges of ``BLOCK_ROWS`` vectors. A range keeps, per component, its largest and
+smallest value; with them a query gets an upper bound of its score in the range: the
+sum, over components, of the larger of the two products. A query visits the ranges in
+falling order of that bound, scores all of a range's vectors from the range's own
+table, and stops at the first range whose bound lies below the k-th best score found
+so far. Nothing after it can enter the result, so the result is exact.
 
 Ranges are gathered into *parts* and queries into *groups*. Each pair of a group
 and a part is one unit of work of bounded size, so both tables may grow; a unit
