@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqscope.operators.activity import without_repeated_requests
-from reqscope.operators.ids import dense_ids
+from reqscope.operators.ids import dense_ids, in_order, numbered
 from reqscope.plans.defaults import RANGE_END, RANGE_START
 from reqscope.schema import REQUEST_COLUMNS
 from reqscope.session import ensure_utc, new_run_dir
@@ -61,10 +61,11 @@ def renumber_log_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_logs_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the table as headed CSV files and return its lines, numbered in time order."""
-    logs = _logs(spark, tables_dir)
+    """Write the table as headed CSV files and return its lines, numbered in time order.
+
+    The rows are sorted once, for the files and the numbers alike.
+    """
+    logs = in_order(_logs(spark, tables_dir), ["timestamp", "log_id"])
     out = out_dir or f"{new_run_dir(spark, 'export')}/csv"
     csv_export.write_csv(logs, out)
-    lines = logs.select("timestamp", "log_id", csv_export.csv_line(logs).alias("line"))
-    numbered = dense_ids(lines.withColumn("line_no", F.lit(None).cast("long")), ["timestamp", "log_id"], "line_no")
-    return numbered.select("line_no", "line").orderBy("line_no")
+    return numbered(logs.select("_part", "_mono", csv_export.csv_line(logs).alias("line")), "line_no")

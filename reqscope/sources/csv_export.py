@@ -44,13 +44,12 @@ def csv_line(logs: DataFrame) -> Column:
 
 
 def write_csv(logs: DataFrame, path: str) -> None:
-    """Write the table as headed CSV part files in time order.
+    """Write the table as headed CSV part files, rows in the order of ``logs``.
 
-    A global sort range-partitions the rows by (timestamp, log_id), and part
-    files are named in partition order, so reading the files in name order
-    gives the rows in time order. Each file starts with the header line.
+    Part files are named in partition order, so reading the files of sorted rows
+    in name order gives the rows in that order. Each file starts with the header line.
     """
-    writer = logs.select(*REQUEST_COLUMNS).orderBy("timestamp", "log_id").write.mode("error")
+    writer = logs.select(*REQUEST_COLUMNS).write.mode("error")
     for k, v in CSV_WRITE_OPTIONS.items():
         writer = writer.option(k, v)
     writer.csv(path)

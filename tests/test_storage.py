@@ -61,6 +61,11 @@ def test_cluster_log_table(spark, sf001, tmp_path):
     assert scan.count() == len(_sql(sf001, "scan_log_range"))
 
 
+def test_export_sorts_once(spark, sf001, tmp_path):
+    plan = storage.export_logs_csv(spark, sf001, out_dir=str(tmp_path / "csv"))._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" not in plan and "Scan ExistingRDD" in plan
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_export_logs_csv_lines_and_round_trip(spark, request, folder, tmp_path):
     tables = request.getfixturevalue(folder)
