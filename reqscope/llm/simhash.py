@@ -23,10 +23,10 @@ Large groups of near copies would meet in every variant and give all their
 pairs. Two steps avoid that without losing a link between groups:
 
 * Equal fingerprints are merged first, so exact copies cost nothing.
-* Variants with a single member are dropped before anything is joined. The members of the
-  others are first compared with four of them only, which grouped
-  minima pick, and the groups found so far are numbered. Only members of one
-  variant that are then still in different groups are compared.
+* A few of the variants first put most near copies in groups. Of all variants, only those with members of
+  different groups are then joined. Their members are first compared with four of them only, which grouped
+  minima pick, and the groups found so far are numbered. Where a variant's members are then still in
+  different groups, those outside its largest group are compared with the rest.
 
 No text: fingerprint zero. Null text counts as empty. Rows that repeat a
 ``doc_id`` are each fingerprinted.
@@ -49,6 +49,8 @@ from reqscope.llm.components import components, saved
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 SEGMENTS = (22, 21, 21)
+#: The variants that keep a whole segment; they are listed first.
+WHOLE_SEGMENTS = slice(0, len(SEGMENTS) * (MAX_BITS + 1))
 SEED = 42
 
 
@@ -94,42 +96,67 @@ def variant_keys(bits: np.ndarray, segments: tuple[int, ...] = SEGMENTS, max_bit
         second = turned >> np.uint64(start) & np.uint64((1 << end - start) - 1)
         keys.append((first << np.uint64(end - start) | second) << np.uint64(8) | np.uint64(len(keys)))
 
-    at = 0
-    for i, size in enumerate(segments):
-        # The fingerprint turned so that this segment comes first and the next one follows.
-        turned = bits >> np.uint64(at) | bits << np.uint64(64 - at) if at else bits
-        whole = turned & np.uint64((1 << size) - 1)
+    starts = np.cumsum((0, *segments[:-1])).tolist()
+    # The fingerprint turned so that each segment in turn comes first and the next one follows.
+    turns = [bits >> np.uint64(at) | bits << np.uint64(64 - at) if at else bits for at in starts]
+    for turned, size in zip(turns, segments):
+        cuts = [size + (64 - size) * j // (max_bits + 1) for j in range(max_bits + 2)]
+        for start, end in zip(cuts, cuts[1:]):
+            add(turned & np.uint64((1 << size) - 1), start, end)
+    for i, (turned, size) in enumerate(zip(turns, segments)):
         following = segments[(i + 1) % len(segments)]
         for bit in range(size):
-            dropped = whole & ~np.uint64(1 << bit)
+            dropped = turned & np.uint64((1 << size) - 1) & ~np.uint64(1 << bit)
             add(dropped, size, size + following // 2)
             add(dropped, size + following // 2, size + following)
-        cuts = [size + (64 - size) * j // (max_bits + 1) for j in range(max_bits + 2)]
-        for start, end in zip(cuts, cuts[1:]):
-            add(whole, start, end)
-        at += size
     return np.stack(keys, axis=1)
 
 
-def variants(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """``bits, variant``: every fingerprint once per variant."""
+def variants(prints: DataFrame, max_bits: int = MAX_BITS, chosen: slice = slice(None)) -> DataFrame:
+    """Every row of ``prints`` once per variant of its ``bits``, or per chosen one. All columns are longs."""
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"Variants find fingerprints that differ in up to {MAX_BITS} bits")
     share_code(prints.sparkSession)
+    names = prints.columns
+    at = names.index("bits")
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = batch.column(0).to_numpy()
-            keys = variant_keys(bits.view(np.uint64), max_bits=max_bits)
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(bits, keys.shape[1])), pa.array(keys.ravel().view(np.int64))], ["bits", "variant"])
+            keys = variant_keys(batch.column(at).to_numpy().view(np.uint64), max_bits=max_bits)[:, chosen]
+            columns = [np.repeat(c.to_numpy(), keys.shape[1]) for c in batch.columns]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, keys.ravel().view(np.int64))], [*names, "variant"])
 
-    return prints.select("bits").mapInArrow(listed, "bits long, variant long")
+    return prints.mapInArrow(listed, ", ".join(f"`{n}` long" for n in (*names, "variant")))
 
 
 def near(a: str, b: str, max_bits: int):
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_bits
 
 
+def shared_members(listed: DataFrame, differs: str) -> DataFrame:
+    """The rows of variants whose members differ in the given column, saved."""
+    ends = listed.groupBy("variant").agg(F.min(differs).alias("low"), F.max(differs).alias("high"))
+    shared = saved(ends.where("low < high").select("variant"), "simhash-variants")
+    # The shared variants grow with the input, so they are never collected for a broadcast.
+    return saved(listed.join(shared.hint("merge"), "variant"), "simhash-members")
+
+
+def stars(members: DataFrame, max_bits: int) -> DataFrame:
+    """Near pairs ``a, b`` from comparing each variant's members with four of them, saved."""
+    shuffled = F.xxhash64("bits")
+    hubs = F.array(F.min("bits"), F.max("bits"), F.min_by("bits", shuffled), F.max_by("bits", shuffled))
+    starred = members.join(members.groupBy("variant").agg(hubs.alias("hubs")), "variant")
+    pairs = starred.select("bits", F.explode(F.array_distinct("hubs")).alias("hub")).where(F.col("bits") != F.col("hub"))
+    return saved(pairs.where(near("bits", "hub", max_bits)).select(F.col("hub").alias("a"), F.col("bits").alias("b")).distinct(), "simhash-stars")
+
+
+def with_groups(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Every row with the ``group`` that the links found so far put its ``bits`` in."""
+    kept = [c for c in rows.columns if c != "group"]
+    return rows.select(*kept).join(components(found).withColumnRenamed("node", "bits"), "bits", "left").select(
+        *kept, F.coalesce("component", "bits").alias("group"))
+
+
 def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Pairs ``a, b`` of different fingerprints that connect all that belong together.
 
@@ -137,26 +164,21 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     two fingerprints joined by near pairs are joined by the returned ones.
     """
     # Few bytes make many variants, so the work is dealt out whatever the size.
-    listed = variants(prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))), max_bits)
-    ends = listed.groupBy("variant").agg(F.min("bits").alias("low"), F.max("bits").alias("high"))
-    shared = saved(ends.where("low < high").select("variant"), "simhash-variants")
-    # The shared variants grow with the input, so they are never collected for a broadcast.
-    members = saved(listed.join(shared.hint("merge"), "variant"), "simhash-members")
-    shuffled = F.xxhash64("bits")
-    hubs = F.array(F.min("bits"), F.max("bits"), F.min_by("bits", shuffled), F.max_by("bits", shuffled))
-    starred = members.join(members.groupBy("variant").agg(hubs.alias("hubs")), "variant")
-    pairs = starred.select("bits", F.explode(F.array_distinct("hubs")).alias("hub")).where(F.col("bits") != F.col("hub"))
-    stars = saved(pairs.where(near("bits", "hub", max_bits)).select(F.col("hub").alias("a"), F.col("bits").alias("b")).distinct(), "simhash-stars")
-    grouped = components(stars)
-    labelled = members.select("variant", "bits").join(grouped.withColumnRenamed("node", "bits"), "bits", "left").select(
-        "variant", "bits", F.coalesce("component", "bits").alias("group"))
+    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first = stars(shared_members(variants(prints.select("bits").repartition(parts), max_bits, WHOLE_SEGMENTS), "bits"), max_bits)
+    grouped = saved(with_groups(prints.select("bits"), first).repartition(parts), "simhash-grouped")
+    members = shared_members(variants(grouped, max_bits), "group")
+    found = first.union(stars(members, max_bits))
     # A variant whose members are all in one group has nothing left to find.
-    mixed = labelled.groupBy("variant").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    left = saved(labelled.join(mixed.select("variant"), "variant"), "simhash-open")
+    left = shared_members(with_groups(members, found), "group")
+    sizes = left.groupBy("variant", "group").agg(F.count(F.lit(1)).alias("size"))
+    largest = sizes.groupBy("variant").agg(F.max_by("group", F.struct("size", "group")).alias("largest"))
+    # Of two members in different groups, one is outside the variant's largest group.
+    outside = left.join(largest, "variant").where("group != largest").drop("largest")
     other = left.select("variant", F.col("bits").alias("other"), F.col("group").alias("other_group"))
-    bridges = left.join(other, "variant").where(
-        (F.col("group") < F.col("other_group")) & near("bits", "other", max_bits)).select(F.col("bits").alias("a"), F.col("other").alias("b"))
-    return stars.union(bridges.distinct())
+    bridges = outside.join(other, "variant").where(
+        (F.col("group") != F.col("other_group")) & near("bits", "other", max_bits)).select(F.col("bits").alias("a"), F.col("other").alias("b"))
+    return found.union(bridges.distinct())
 
 
 def linked_prints(prints: DataFrame, order: Column, max_bits: int) -> DataFrame:

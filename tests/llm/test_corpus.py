@@ -115,6 +115,16 @@ def test_links_join_what_brute_force_joins(spark):
     assert groups([(r.a, r.b) for r in found.collect()]) == groups(near)
 
 
+def test_variants_within_one_group_are_not_joined(spark, monkeypatch):
+    # One large group of near copies: each fingerprint has up to two of 24 bits set.
+    prints = sorted({1 << i | 1 << j for i in range(24) for j in range(24)})
+    joined, shared = [], simhash.shared_members
+    monkeypatch.setattr(simhash, "shared_members", lambda *args: joined.append(shared(*args)) or joined[-1])
+    found = simhash.links(spark.createDataFrame([(p,) for p in prints], "bits long"))
+    assert components.components(found).select("component").distinct().count() == 1
+    assert [rows.isEmpty() for rows in joined] == [False, True, True]
+
+
 def test_one_document_of_each_group_stays(spark):
     rng = random.Random(3)
     long = words(rng, 400)
