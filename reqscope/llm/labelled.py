@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reqscope.llm.components import saved
+from reqscope.operators.sizing import bounded_broadcast
+
 FOLDS = 5
-#: Classifiers learn from at most this many labelled documents, chosen by a hash.
+#: Classifiers that train on the driver learn from at most this many labelled documents, chosen by a hash.
 MAX_TRAINING_ROWS = 100_000
 
 
@@ -24,12 +27,13 @@ def usable_labels(labels: DataFrame, label: str) -> DataFrame:
     return usable.withColumn("fold", fold()).where("fold != 0")
 
 
-def training_documents(docs: DataFrame, labels: DataFrame, label: str, most: int = MAX_TRAINING_ROWS) -> DataFrame:
+def training_documents(docs: DataFrame, labels: DataFrame, label: str, most: int | None = MAX_TRAINING_ROWS) -> DataFrame:
     """``text, label, fold`` of labelled documents outside fold 0.
 
-    The labels are at most ``most`` rows, so they are broadcast and the texts stay
-    where they are.
+    At most ``most`` of them are returned, or all if it is None. Labels are broadcast where
+    they are few enough, so that the texts stay where they are.
     """
-    chosen = usable_labels(labels, label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    chosen = saved(usable_labels(labels, label), "labels") if most is None else usable_labels(
+        labels, label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    return texts.join(F.broadcast(chosen), "doc_id").select("text", "label", "fold")
+    return texts.join(bounded_broadcast(chosen) if most is None else F.broadcast(chosen), "doc_id").select("text", "label", "fold")

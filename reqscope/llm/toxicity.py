@@ -12,7 +12,7 @@ log-likelihood, normalised by length, and by the word that differs most, as a lo
 text may hold few abusive words. A logistic curve, fitted on a fold that the models
 have not seen, turns both numbers into a probability.
 
-Spark counts the contexts over up to ``MAX_TRAINING_ROWS`` labelled documents, and every word
+Spark counts the contexts over all labelled documents, and every word
 of theirs counts, however rare. What the ``COMMON_WORDS`` most frequent words add is sent to every executor; the
 other words of a text are joined with theirs, so frequent words stay out of that join. A
 word that no labelled document has tells nothing. Null text counts as empty; a text
@@ -142,16 +142,32 @@ class ToxicityModel:
         return parts.join(others, "row", "left").select(
             *kept, mean.alias("mean"), F.coalesce(F.greatest("most", "other_most"), F.lit(0.0)).alias("most"))
 
-    def fit(self, x: np.ndarray, y: np.ndarray) -> None:
-        """Fit the logistic curve by Newton's method."""
-        if len(np.unique(y)) < 2:
+    def fit(self, rows: DataFrame) -> None:
+        """Fit the logistic curve to ``mean, most, label`` by Newton's method.
+
+        Spark adds up every step's sums over all rows.
+        """
+        names = "mean", "most"
+        found = rows.agg(*(f(n) for f in (F.mean, F.stddev_pop) for n in names), F.min("label"), F.max("label")).first()
+        if found[4] == found[5]:
             return
-        self.centre, self.spread = x.mean(axis=0), x.std(axis=0) + 1e-9
-        z = np.column_stack((np.ones(len(x)), (x - self.centre) / self.spread))
+        self.centre, self.spread = np.array(found[:2]), np.array(found[2:4]) + 1e-9
+        z = [F.lit(1.0), *((F.col(n) - float(c)) / float(s) for n, c, s in zip(names, self.centre, self.spread))]
+        upper = np.triu_indices(3)
         w = np.zeros(3)
         for _ in range(50):
-            p = 1 / (1 + np.exp(-np.clip(z @ w, -30, 30)))
-            w = w + np.linalg.solve((z.T * (p * (1 - p))) @ z + 0.1 * np.eye(3), z.T @ (y - p) - 0.1 * w)
+            at = sum((x * float(v) for x, v in zip(z[1:], w[1:])), F.lit(float(w[0])))
+            p = 1 / (1 + F.exp(-F.greatest(F.least(at, F.lit(30.0)), F.lit(-30.0))))
+            sums = rows.select(*(x.alias(f"z{i}") for i, x in enumerate(z)), p.alias("p"), "label").agg(
+                *(F.sum(F.col(f"z{i}") * (F.col("label") - F.col("p"))) for i in range(3)),
+                *(F.sum(F.col(f"z{i}") * F.col(f"z{j}") * F.col("p") * (1 - F.col("p"))) for i, j in zip(*upper))).first()
+            curvature = np.zeros((3, 3))
+            curvature[upper] = sums[3:]
+            curvature = curvature + np.triu(curvature, 1).T
+            step = np.linalg.solve(curvature + 0.1 * np.eye(3), np.array(sums[:3]) - 0.1 * w)
+            w = w + step
+            if np.abs(step).max() < 1e-9:
+                break
         self.weights = w
 
     def score(self) -> Column:
@@ -169,10 +185,9 @@ def plain_text() -> Column:
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn to tell ``labels.toxic`` 1 from 0, leaving out the held-out fold."""
     share_code(docs.sparkSession)
-    rows = training_documents(docs, labels, "toxic")
+    rows = training_documents(docs, labels, "toxic", None)
     model = ToxicityModel(saved(word_contexts(rows.where(F.col("fold") != CALIBRATION_FOLD)), "toxicity-contexts"))
-    found = model.differences(rows.where(F.col("fold") == CALIBRATION_FOLD).select("text", "label")).toPandas()
-    model.fit(found[["mean", "most"]].to_numpy(dtype=np.float64), found["label"].to_numpy(dtype=np.float64))
+    model.fit(saved(model.differences(rows.where(F.col("fold") == CALIBRATION_FOLD).select("text", "label")), "toxicity-calibration"))
     return model
 
 

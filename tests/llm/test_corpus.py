@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from reqscope.llm import labelled as labelled_rows
 from reqscope.llm import components, multiset_hash, quality, repeats, simhash, suffix_array, topk, toxicity
 
 DOCS = "doc_id long, text string"
@@ -257,6 +258,15 @@ def test_word_gains_follow_kneser_and_ney(spark):
         assert row["mean"] == pytest.approx(math.log(likelihood(contexts[1], word) / likelihood(contexts[0], word)))
 
 
+def test_toxicity_learns_from_every_labelled_document(spark, monkeypatch):
+    learnt, contexts = [], toxicity.word_contexts
+    monkeypatch.setattr(toxicity, "word_contexts", lambda rows: learnt.append(rows.count()) or contexts(rows))
+    docs = spark.range(160_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    toxicity.train_toxicity(docs, labels)
+    assert learnt == [docs.where(~labelled_rows.fold().isin(0, toxicity.CALIBRATION_FOLD)).count()]
+
+
 def test_toxic_documents_are_dropped(spark):
     # "zzrude" stands for an abusive word.
     docs, labels = labelled(spark, lambda r: f"{words(r, 60)} zzrude {words(r, 60)}", lambda r: words(r, 120), "toxic")
