@@ -142,12 +142,20 @@ def shared_members(listed: DataFrame, differs: str) -> DataFrame:
 
 
 def stars(members: DataFrame, max_bits: int) -> DataFrame:
-    """Near pairs ``a, b`` from comparing each variant's members with four of them, saved."""
+    """Links ``a, b`` from comparing each variant's members with four of them, its hubs; saved.
+
+    A member is linked with the first of the hubs near it. The others near it are linked with that
+    hub once for all members alike, so a member gives one link however many hubs it is near.
+    """
     shuffled = F.xxhash64("bits")
     hubs = F.array(F.min("bits"), F.max("bits"), F.min_by("bits", shuffled), F.max_by("bits", shuffled))
-    starred = members.join(members.groupBy("variant").agg(hubs.alias("hubs")), "variant")
-    pairs = starred.select("bits", F.explode(F.array_distinct("hubs")).alias("hub")).where(F.col("bits") != F.col("hub"))
-    return saved(pairs.where(near("bits", "hub", max_bits)).select(F.col("hub").alias("a"), F.col("bits").alias("b")).distinct(), "simhash-stars")
+    starred = members.join(members.groupBy("variant").agg(F.sort_array(F.array_distinct(hubs)).alias("hubs")), "variant")
+    near_hubs = F.filter("hubs", lambda hub: (hub != F.col("bits")) & (F.bit_count(hub.bitwiseXOR(F.col("bits"))) <= max_bits))
+    near_each = saved(starred.select("bits", near_hubs.alias("hubs")).where(F.size("hubs") > 0).distinct(), "simhash-stars")
+    first = F.col("hubs")[0].alias("a")
+    alike = near_each.where(F.size("hubs") > 1).select("hubs").distinct()
+    between = alike.select(first, F.explode(F.slice("hubs", 2, 3)).alias("b"))
+    return saved(near_each.select(first, F.col("bits").alias("b")).union(between).distinct(), "simhash-star-links")
 
 
 def with_groups(rows: DataFrame, found: DataFrame) -> DataFrame:

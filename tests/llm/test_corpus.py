@@ -126,6 +126,15 @@ def test_variants_within_one_group_are_not_joined(spark, monkeypatch):
     assert [rows.isEmpty() for rows in joined] == [False, True, True]
 
 
+def test_members_near_several_hubs_give_one_link_each(spark):
+    # Every two of these differ in up to 4 bits, so each is near all hubs of its variant.
+    prints = [1 << i | 1 << j for i in range(24) for j in range(i)]
+    members = spark.createDataFrame([(p, 7) for p in prints], "bits long, variant long")
+    found = simhash.stars(members, 4)
+    assert components.components(found).where(f"component = {min(prints)}").count() == len(prints)
+    assert found.count() < len(prints) + 4
+
+
 def test_one_document_of_each_group_stays(spark):
     rng = random.Random(3)
     long = words(rng, 400)
