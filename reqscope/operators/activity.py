@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reqscope.functions.metrics import hour_start, is_error, ntz_literal, percent, seconds_interval
 from reqscope.functions.percentiles import exact_percentile
-from reqscope.operators.sizing import bounded_broadcast
+from reqscope.operators.sizing import bounded_broadcast, parts_for
 from reqscope.schema import REQUEST_COLUMNS
 from reqscope.sources.tables import since
 
@@ -136,7 +136,10 @@ def without_repeated_requests(logs: DataFrame) -> DataFrame:
     """One row for each set of requests that agree in all but ``log_id``.
 
     The lowest ``log_id`` stays; ``copies`` counts the set. NULL agrees with NULL only.
+
+    Few requests are repeated, so the groups of a task take as much memory as its rows. Rows are
+    therefore dealt out by their values before they are grouped, in parts of bounded size.
     """
     same = [c for c in REQUEST_COLUMNS if c != "log_id"]
-    kept = logs.groupBy(*same).agg(F.min("log_id").alias("log_id"), F.count(F.lit(1)).alias("copies"))
+    kept = logs.repartition(parts_for(logs), *same).groupBy(*same).agg(F.min("log_id").alias("log_id"), F.count(F.lit(1)).alias("copies"))
     return kept.select(*REQUEST_COLUMNS, "copies")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reqscope.operators.activity import without_repeated_requests
 from reqscope.operators.ids import dense_ids, in_order, numbered
+from reqscope.operators.sizing import parts_for
 from reqscope.plans.defaults import RANGE_END, RANGE_START
 from reqscope.schema import REQUEST_COLUMNS
 from reqscope.session import ensure_utc, new_run_dir
@@ -49,8 +50,9 @@ def remove_repeated_requests(spark: SparkSession, tables_dir: str, table_path: s
     ``table_path`` only after a complete write.
     """
     target = table_path or f"{new_run_dir(spark, 'cleaned')}/request_log"
-    cleaned = without_repeated_requests(_logs(spark, tables_dir)).withColumn("log_date", F.to_date("timestamp"))
-    write_day_partitioned(cleaned.repartitionByRange("log_date", "timestamp", "log_id"), target, ["timestamp", "log_id"])
+    logs = _logs(spark, tables_dir)
+    cleaned = without_repeated_requests(logs).withColumn("log_date", F.to_date("timestamp"))
+    write_day_partitioned(cleaned.repartitionByRange(parts_for(logs), "log_date", "timestamp", "log_id"), target, ["timestamp", "log_id"])
     return spark.read.schema(cleaned.schema).parquet(current_version(spark, target)).select(*REQUEST_COLUMNS, "copies")
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 
-from reqscope.operators import activity, traffic
+from reqscope.operators import activity, sizing, traffic
 from reqscope.plans import reports as jobs
 from reqscope.plans import storage
 from reqscope.plans.defaults import AS_OF
@@ -96,3 +96,13 @@ def test_published_reports_equal_the_single_ones(spark, sf001, tmp_path):
         single = rows(getattr(jobs, name)(spark, sf001))
         assert count == len(single)
         assert sorted(rows(spark.read.parquet(str(tmp_path / "reports" / name))), key=str) == sorted(single, key=str)
+
+
+def test_repeated_requests_are_grouped_in_parts_of_bounded_size(spark, sf0001, monkeypatch):
+    logs = spark.read.parquet(f"{sf0001}/request_log.parquet")
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    found = activity.without_repeated_requests(logs)
+    assert found.rdd.getNumPartitions() >= logs.count() / 100
+    # Grouping starts only once the rows are dealt out.
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" not in plan[plan.index("Exchange"):]
