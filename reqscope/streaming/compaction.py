@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqscope.functions.metrics import ntz_literal, seconds_interval
+from reqscope.operators.sizing import ROWS_PER_TASK
 from reqscope.schema import REQUEST_LOG_SCHEMA
 from reqscope.sources.storage import add_marker, file_names, path_exists
 
@@ -107,7 +108,9 @@ def compact_closed_days(spark: SparkSession, table: str, target_bytes: int = TAR
     chosen = rows.where(F.col("log_date").isin([d.log_date for d in days])).drop("file", "bytes", "merged").withColumn("_part", part)
     commits = [int(n.removeprefix("commit=")) for n in file_names(spark, f"{table}/_compacted") if n.startswith("commit=")]
     commit = max(commits, default=0) + 1
-    chosen.repartition("log_date", "_part").sortWithinPartitions("log_date", "timestamp", "log_id").drop("_part").write.partitionBy(
+    # Enough tasks that few of them sort the rows of several files.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-sum(d.row_count for d in days) // ROWS_PER_TASK))
+    chosen.repartition(tasks, "log_date", "_part").sortWithinPartitions("log_date", "timestamp", "log_id").drop("_part").write.partitionBy(
         "log_date").parquet(f"{table}/_compacted/commit={commit}")
     add_marker(spark, f"{table}/_commits/{commit:012d}.{batches}")
     return len(days)
