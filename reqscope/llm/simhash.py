@@ -28,6 +28,11 @@ pairs. Two steps avoid that without losing a link between groups:
   minima pick, and the groups found so far are numbered. Where a variant's members are then still in
   different groups, those outside its largest group are compared with the rest.
 
+Comparing the members of a variant with each other takes the square of their number, so that is only done
+for a few members. Those of larger variants are listed under every number that differs from them in at most two
+bits. Two fingerprints that differ in at most four bits share such a number, and all that share one
+differ in at most four bits, so a single link for each of them is enough and no pairs are formed.
+
 No text: fingerprint zero. Null text counts as empty. Rows that repeat a
 ``doc_id`` are each fingerprinted.
 """
@@ -35,6 +40,7 @@ No text: fingerprint zero. Null text counts as empty. Rows that repeat a
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +58,10 @@ SEGMENTS = (22, 21, 21)
 #: The variants that keep a whole segment; they are listed first.
 WHOLE_SEGMENTS = slice(0, len(SEGMENTS) * (MAX_BITS + 1))
 SEED = 42
+#: Variants with more members than this link them by shared neighbours instead of comparing them in pairs.
+MAX_COMPARED = 8
+#: So many fingerprints list their neighbours at once, about 2,000 numbers each.
+LISTED_AT_ONCE = 250
 
 
 def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -158,6 +168,32 @@ def stars(members: DataFrame, max_bits: int) -> DataFrame:
     return saved(near_each.select(first, F.col("bits").alias("b")).union(between).distinct(), "simhash-star-links")
 
 
+def neighbours(prints: DataFrame, radius: int) -> DataFrame:
+    """``bits, group, variant``: every row once per number that differs from ``bits`` in up to ``radius`` bits."""
+    masks = [sum(1 << b for b in chosen) for n in range(radius + 1) for chosen in combinations(range(64), n)]
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        changed = np.array(masks, dtype=np.uint64).view(np.int64)
+        for batch in batches:
+            for at in range(0, batch.num_rows, LISTED_AT_ONCE):
+                bits, group = (c.to_numpy() for c in batch.slice(at, LISTED_AT_ONCE).columns)
+                columns = np.repeat(bits, len(changed)), np.repeat(group, len(changed)), (bits[:, None] ^ changed).ravel()
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bits", "group", "variant"])
+
+    return prints.select("bits", "group").mapInArrow(listed, "bits long, `group` long, variant long")
+
+
+def neighbour_links(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Links ``a, b`` that connect all near fingerprints of different groups, one per fingerprint and shared neighbour.
+
+    Two fingerprints are near if some number is within half of ``max_bits``, rounded down, of one and
+    within the other half of the other.
+    """
+    shared = shared_members(neighbours(prints, (max_bits + 1) // 2), "group")
+    hubs = shared.where(near("bits", "variant", max_bits // 2)).groupBy("variant").agg(F.min("bits").alias("a"))
+    return shared.join(hubs, "variant").where("a != bits").select("a", F.col("bits").alias("b")).distinct()
+
+
 def with_groups(rows: DataFrame, found: DataFrame) -> DataFrame:
     """Every row with the ``group`` that the links found so far put its ``bits`` in."""
     kept = [c for c in rows.columns if c != "group"]
@@ -180,13 +216,16 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     # A variant whose members are all in one group has nothing left to find.
     left = shared_members(with_groups(members, found), "group")
     sizes = left.groupBy("variant", "group").agg(F.count(F.lit(1)).alias("size"))
-    largest = sizes.groupBy("variant").agg(F.max_by("group", F.struct("size", "group")).alias("largest"))
+    largest = sizes.groupBy("variant").agg(F.max_by("group", F.struct("size", "group")).alias("largest"), F.sum("size").alias("members"))
+    left = saved(left.join(largest, "variant"), "simhash-left")
+    few = left.where(F.col("members") <= MAX_COMPARED)
+    crowded = left.where(F.col("members") > MAX_COMPARED).select("bits", "group").distinct().repartition(parts)
     # Of two members in different groups, one is outside the variant's largest group.
-    outside = left.join(largest, "variant").where("group != largest").drop("largest")
-    other = left.select("variant", F.col("bits").alias("other"), F.col("group").alias("other_group"))
+    outside = few.where("group != largest").select("variant", "bits", "group")
+    other = few.select("variant", F.col("bits").alias("other"), F.col("group").alias("other_group"))
     bridges = outside.join(other, "variant").where(
         (F.col("group") != F.col("other_group")) & near("bits", "other", max_bits)).select(F.col("bits").alias("a"), F.col("other").alias("b"))
-    return found.union(bridges.distinct())
+    return found.union(bridges.distinct()).union(neighbour_links(crowded, max_bits))
 
 
 def linked_prints(prints: DataFrame, order: Column, max_bits: int) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -126,6 +127,18 @@ def test_variants_within_one_group_are_not_joined(spark, monkeypatch):
     assert [rows.isEmpty() for rows in joined] == [False, True, True]
 
 
+@pytest.mark.parametrize("max_bits", [3, 4])
+def test_crowded_fingerprints_are_linked_without_pairs(spark, max_bits):
+    # Each has three of ten bits set, or six of ten others: many are near each other, and the two kinds never are.
+    prints = [sum(1 << b for b in chosen) for chosen in combinations(range(10), 3)]
+    prints += [sum(1 << b + 20 for b in chosen) for chosen in combinations(range(10), 6)]
+    found = simhash.neighbour_links(spark.createDataFrame([(p, p) for p in prints], "bits long, `group` long"), max_bits)
+    pairs = [(r.a, r.b) for r in found.collect()]
+    assert all((a ^ b).bit_count() <= max_bits for a, b in pairs)
+    grouped = {r.node: r.component for r in components.components(found).collect()}
+    assert grouped == {p: min(q for q in prints if (q < 1 << 20) == (p < 1 << 20)) for p in prints}
+
+
 def test_members_near_several_hubs_give_one_link_each(spark):
     # Every two of these differ in up to 4 bits, so each is near all hubs of its variant.
     prints = [1 << i | 1 << j for i in range(24) for j in range(i)]
