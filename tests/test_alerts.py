@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import numpy as np
 import pytest
@@ -200,3 +201,24 @@ def test_messages_name_their_look_back():
     from reqscope.functions.alert_text import span_text
 
     assert [span_text(s) for s in (3600, 900, 86400, 7200, 60, 90)] == ["hour", "15 minutes", "day", "2 hours", "minute", "90 seconds"]
+
+
+def test_slow_spells_equal_a_search_and_do_not_grow_with_the_look_back(spark):
+    rng = random.Random(5)
+    counts = [(m, e, v, rng.randint(1, 3)) for e in ("/a", "/b") for m in sorted(rng.sample(range(100_000, 100_900), 60))
+              for v in rng.sample(range(-1, 3000), rng.randint(1, 3))]
+    table = spark.createDataFrame(counts, "_mi long, endpoint string, response_time_ms int, n long")
+    for span in (15, 240):
+        spells = replay.slow_spells(table, span, 2000.0).collect()
+        got = {(r.endpoint, t): r.p95 for r in spells for t in range(r.first, r.last + 1)}
+        expected = {}
+        for endpoint in ("/a", "/b"):
+            for t in range(100_000, 101_200):
+                seen = sorted(v for m, e, v, n in counts if e == endpoint and t - span <= m < t for _ in range(n))
+                if seen:
+                    at, rest = divmod(95 * (len(seen) - 1), 100)
+                    p95 = (seen[at] * 100 + rest * (seen[min(at + 1, len(seen) - 1)] - seen[at])) / 100
+                    if p95 > 2000:
+                        expected[endpoint, t] = p95
+        assert got == expected and got
+        assert len(spells) <= 2 * 2 * 60 + 2 * (900 // (4 * span) + 3)
