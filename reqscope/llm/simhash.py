@@ -45,7 +45,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -148,7 +148,7 @@ def shared_members(listed: DataFrame, differs: str) -> DataFrame:
     ends = listed.groupBy("variant").agg(F.min(differs).alias("low"), F.max(differs).alias("high"))
     shared = saved(ends.where("low < high").select("variant"), "simhash-variants")
     # The shared variants grow with the input, so they are never collected for a broadcast.
-    return saved(listed.join(shared.hint("merge"), "variant"), "simhash-members")
+    return saved(listed.join(shared.hint("merge"), "variant", "left_semi"), "simhash-members")
 
 
 def stars(members: DataFrame, max_bits: int) -> DataFrame:
@@ -158,8 +158,9 @@ def stars(members: DataFrame, max_bits: int) -> DataFrame:
     hub once for all members alike, so a member gives one link however many hubs it is near.
     """
     shuffled = F.xxhash64("bits")
-    hubs = F.array(F.min("bits"), F.max("bits"), F.min_by("bits", shuffled), F.max_by("bits", shuffled))
-    starred = members.join(members.groupBy("variant").agg(F.sort_array(F.array_distinct(hubs)).alias("hubs")), "variant")
+    ends = F.min("bits"), F.max("bits"), F.min_by("bits", shuffled), F.max_by("bits", shuffled)
+    hubs = F.array(*[hub.over(Window.partitionBy("variant")) for hub in ends])
+    starred = members.select("bits", F.sort_array(F.array_distinct(hubs)).alias("hubs"))
     near_hubs = F.filter("hubs", lambda hub: (hub != F.col("bits")) & (F.bit_count(hub.bitwiseXOR(F.col("bits"))) <= max_bits))
     near_each = saved(starred.select("bits", near_hubs.alias("hubs")).where(F.size("hubs") > 0).distinct(), "simhash-stars")
     first = F.col("hubs")[0].alias("a")
@@ -190,8 +191,8 @@ def neighbour_links(prints: DataFrame, max_bits: int) -> DataFrame:
     within the other half of the other.
     """
     shared = shared_members(neighbours(prints, (max_bits + 1) // 2), "group")
-    hubs = shared.where(near("bits", "variant", max_bits // 2)).groupBy("variant").agg(F.min("bits").alias("a"))
-    return shared.join(hubs, "variant").where("a != bits").select("a", F.col("bits").alias("b")).distinct()
+    hub = F.min(F.when(near("bits", "variant", max_bits // 2), F.col("bits"))).over(Window.partitionBy("variant"))
+    return shared.select(hub.alias("a"), F.col("bits").alias("b")).where("a != b").distinct()
 
 
 def with_groups(rows: DataFrame, found: DataFrame) -> DataFrame:
@@ -215,9 +216,10 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     found = first.union(stars(members, max_bits))
     # A variant whose members are all in one group has nothing left to find.
     left = shared_members(with_groups(members, found), "group")
-    sizes = left.groupBy("variant", "group").agg(F.count(F.lit(1)).alias("size"))
-    largest = sizes.groupBy("variant").agg(F.max_by("group", F.struct("size", "group")).alias("largest"), F.sum("size").alias("members"))
-    left = saved(left.join(largest, "variant"), "simhash-left")
+    sized = left.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("variant", "group")))
+    same = Window.partitionBy("variant")
+    largest = F.max_by("group", F.struct("size", "group")).over(same).alias("largest")
+    left = saved(sized.select("variant", "bits", "group", largest, F.count(F.lit(1)).over(same).alias("members")), "simhash-left")
     few = left.where(F.col("members") <= MAX_COMPARED)
     crowded = left.where(F.col("members") > MAX_COMPARED).select("bits", "group").distinct().repartition(parts)
     # Of two members in different groups, one is outside the variant's largest group.

@@ -148,6 +148,14 @@ def test_members_near_several_hubs_give_one_link_each(spark):
     assert found.count() < len(prints) + 4
 
 
+def test_members_of_a_variant_are_not_joined_to_find_hubs(spark, monkeypatch):
+    plans, save = [], simhash.saved
+    monkeypatch.setattr(simhash, "saved", lambda df, name: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or save(df, name))
+    members = spark.createDataFrame([(7, 1), (7, 3), (8, 3), (8, 255)], "variant long, bits long")
+    assert sorted(tuple(r) for r in simhash.stars(members, 4).collect()) == [(1, 3), (3, 1)]
+    assert "Join" not in plans[0]
+
+
 def test_one_document_of_each_group_stays(spark):
     rng = random.Random(3)
     long = words(rng, 400)
