@@ -140,6 +140,20 @@ def test_tail_latency_of_ranges_needs_only_counts_for_whole_hours(spark, logs, t
     assert found == sorted(expected)
 
 
+def test_overlapping_ranges_do_not_copy_latency_counts(spark, monkeypatch):
+    from reqscope.operators import latency_counts
+
+    monkeypatch.setattr(latency_counts, "ANSWERED_AT_ONCE", 3)
+    logs = frame(spark, "timestamp string, endpoint string, response_time_ms int", [
+        (f"2024-01-01 {h:02}:30:00", e, 10 * h - 5) for h in range(24) for e in ("/a", "/b", "/c")])
+    views = frame(spark, "view_id long, range_start string, range_end string", [
+        (v, "2024-01-01 00:00:00", f"2024-01-01 {v:02}:59:59") for v in range(24)])
+    found = latency_counts.tail_latency_by_view(logs, latency_counts.hourly_latency_counts(logs), views)
+    assert "Generate explode(sequence" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(rows(found)) == [
+        (v, e, v + 1, round(9.5 * v - 5, 2), round(9.9 * v - 5, 2)) for v in range(24) for e in ("/a", "/b", "/c")]
+
+
 def test_tail_latency_per_view_equals_its_sql(spark, odd):
     found = sorted(rows(dashboard_jobs.tail_latency_per_dashboard_view(spark, odd)))
     assert found == sorted(duck(odd).execute(sql_text(dashboard.__file__, "tail_latency_per_dashboard_view")).fetchall())
