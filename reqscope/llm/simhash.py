@@ -221,13 +221,14 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     largest = F.max_by("group", F.struct("size", "group")).over(same).alias("largest")
     left = saved(sized.select("variant", "bits", "group", largest, F.count(F.lit(1)).over(same).alias("members")), "simhash-left")
     few = left.where(F.col("members") <= MAX_COMPARED)
-    crowded = left.where(F.col("members") > MAX_COMPARED).select("bits", "group").distinct().repartition(parts)
+    crowded = left.where(F.col("members") > MAX_COMPARED).select("bits", "group")
     # Of two members in different groups, one is outside the variant's largest group.
     outside = few.where("group != largest").select("variant", "bits", "group")
     other = few.select("variant", F.col("bits").alias("other"), F.col("group").alias("other_group"))
     bridges = outside.join(other, "variant").where(
         (F.col("group") != F.col("other_group")) & near("bits", "other", max_bits)).select(F.col("bits").alias("a"), F.col("other").alias("b"))
-    return found.union(bridges.distinct()).union(neighbour_links(crowded, max_bits))
+    found = found.union(bridges.distinct())
+    return found if crowded.isEmpty() else found.union(neighbour_links(crowded.distinct().repartition(parts), max_bits))
 
 
 def linked_prints(prints: DataFrame, order: Column, max_bits: int) -> DataFrame:
